@@ -58,3 +58,18 @@ def gold_fact_sales(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Load all dimensions, then upsert the sales fact; returns the stored fact."""
     wh = new_warehouse(spark, bronze_root)
     return wh.load_gold(FIRST_LOAD_NOW)["sales"].select(*gold.FACT_SALES_COLUMNS)
+
+
+def quality_gate_quarantine(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Gate every silver table by its key rule, write the failing rows to quarantine tables
+    (``quality.<dataset>_quarantine``, with the names of the failed rules) and report counts."""
+    from strata.plans.reports import quality_gate_counts
+    from strata.plans.model import RetailModel
+    from strata.sources.bronze import DATASETS
+
+    wh = new_warehouse(spark, bronze_root)
+    for dataset in DATASETS:
+        wh.gate(dataset)
+    stored = RetailModel(spark, bronze_root)
+    stored._memo.update({f"silver.{d}": wh.silver(d) for d in DATASETS})
+    return quality_gate_counts(stored)
