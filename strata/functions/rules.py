@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # optionally followed by a space or 'T' and a time of day.
 LENIENT_DATE_PATTERN = r"^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
 
-# Outer white space that the lenient date rule ignores.
-OUTER_WHITESPACE_PATTERN = r"^\s+|\s+$"
+# Outer white space that the lenient date rule ignores: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+OUTER_WHITESPACE = " \t\n\r\f\x0b"
 
 # A whole number with an optional sign and fraction, or a fraction alone, between optional
 # outer spaces. Values are truncated toward zero.
@@ -50,19 +51,12 @@ def lenient_date(c: Column | str) -> Column:
     """Read a date written as yyyy, yyyy-M or yyyy-M-d, with an optional time after it.
 
     Outer white space is ignored. A missing month or day means the first one. Anything else,
-    including impossible calendar dates, gives null.
+    including impossible calendar dates, gives null. One regular expression checks the shape;
+    Spark's own string-to-date cast, which reads exactly these forms, gives the value.
     """
-    text = F.regexp_replace(_col(c), OUTER_WHITESPACE_PATTERN, "")
-    year = F.regexp_extract(text, LENIENT_DATE_PATTERN, 1)
-    month = F.regexp_extract(text, LENIENT_DATE_PATTERN, 2)
-    day = F.regexp_extract(text, LENIENT_DATE_PATTERN, 3)
-    iso = F.concat_ws(
-        "-",
-        year,
-        F.lpad(F.when(month == "", F.lit("1")).otherwise(month), 2, "0"),
-        F.lpad(F.when(day == "", F.lit("1")).otherwise(day), 2, "0"),
-    )
-    return F.when(text.rlike(LENIENT_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    text = F.btrim(_col(c), F.lit(OUTER_WHITESPACE))
+    date_part = F.substring_index(F.substring_index(text, " ", 1), "T", 1)
+    return F.when(text.rlike(LENIENT_DATE_PATTERN), date_part.try_cast("date"))
 
 
 def day_first_date(c: Column | str) -> Column:
@@ -75,16 +69,13 @@ def lenient_int(c: Column | str) -> Column:
     """Read a whole number, truncating any fraction toward zero.
 
     Accepts an optional sign and digits with an optional fraction, or a fraction alone, between
-    optional outer spaces. Anything else, or a value beyond 32 bits, gives null.
+    optional outer spaces. Anything else, or a value beyond 32 bits, gives null. One regular
+    expression checks the shape; a decimal cast reads the value and truncates it.
     """
     col = _col(c)
-    sign = F.regexp_extract(col, r"^ *([+-]?)", 1)
-    digits = F.regexp_extract(col, r"^ *[+-]?0*([0-9]*)", 1)
-    whole = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(
-        F.concat(sign, digits).try_cast("bigint")
-    )
+    value = F.btrim(col, F.lit(" ")).try_cast("decimal(38,10)").try_cast("bigint")
     return F.when(
-        col.rlike(LENIENT_INT_PATTERN) & whole.between(_INT_MIN, _INT_MAX), whole.cast("int")
+        col.rlike(LENIENT_INT_PATTERN) & value.between(_INT_MIN, _INT_MAX), value.cast("int")
     )
 
 

@@ -37,6 +37,23 @@ def bronze_path(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/bronze_{dataset}.parquet"
 
 
+def spread_narrow_scan(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores, by hash of ``key``.
+
+    Parquet splits by row group, so a compact file with one large row group is read by one task
+    and every per-row parse after it runs single-threaded. Fewer splits than cores means the
+    input is at most a few hundred megabytes, so one shuffle of it is cheap; a large table
+    already has enough splits and is left alone (the check only plans the scan). Hashing on the
+    natural key needs no sort, unlike a round-robin spread, and the later per-key window or
+    join on that key reuses the partitioning instead of shuffling again.
+    """
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(partitions, df[key])
+    return df
+
+
 def read_bronze(
     spark: SparkSession, root: str, dataset: str, appended: Sequence[str] = ()
 ) -> DataFrame:
@@ -45,4 +62,4 @@ def read_bronze(
     for folder in appended:
         extra = spark.read.parquet(folder)
         base = base.unionByName(extra.select(*base.columns))
-    return base
+    return spread_narrow_scan(base, BRONZE_KEYS[dataset])
