@@ -84,9 +84,10 @@ class Warehouse:
         table = self.lake.table(name)
         return table if table is not None else self.build_silver(dataset)
 
-    def gate(self, dataset: str) -> DataFrame:
+    def gate(self, dataset: str, silver: DataFrame | None = None) -> DataFrame:
         """Rows of silver passing the dataset's key rules; failures go to a quarantine table."""
-        passed, failed = split_by_rules(self.silver(dataset), GATE_RULES[dataset])
+        rows = self.silver(dataset) if silver is None else silver
+        passed, failed = split_by_rules(rows, GATE_RULES[dataset])
         self.lake.overwrite(failed, f"quality.{dataset}_quarantine")
         return passed
 
@@ -105,12 +106,29 @@ class Warehouse:
         merged = builders[dataset](self.gate(dataset), self._stored(dataset))
         return self.lake.write_version(merged, GOLD_TABLES[dataset])
 
-    def load_products(self, now: dt.datetime | str) -> DataFrame:
-        """Create ``gold.products`` on first load, else merge into it (see gold.load_products)."""
+    def load_products(
+        self, now: dt.datetime | str, silver: DataFrame | None = None
+    ) -> DataFrame:
+        """Create ``gold.products`` on first load, else merge into it (see gold.load_products).
+
+        The first load is detected by the table's existence in this lake. ``silver`` narrows
+        the input to some deliveries; by default it is the whole silver table.
+        """
         stored = self._stored("products")
-        merged = gold.load_products(stored, self.gate("products"), now)
+        merged = gold.load_products(stored, self.gate("products", silver), now)
         return self.lake.write_version(merged, GOLD_TABLES["products"])
 
+    def cluster_by_key(self, name: str, key: str, partitions: int | None = None) -> DataFrame:
+        """Rewrite a table ordered by ``key``: each file holds one sorted, disjoint key range.
+
+        Range partitioning samples the key to find boundaries, so files have similar sizes;
+        rows are unchanged. The name is pointed at the rewritten files.
+        """
+        table = self.spark.table(name)
+        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = table.repartitionByRange(n, key).sortWithinPartitions(key)
+        return self.lake.write_version(ordered, name)
+
     def load_fact(self) -> DataFrame:
         """Join gated sales to the stored dimensions and upsert them into ``gold.fact_sales``."""
         products = self._stored("products")
