@@ -57,3 +57,4 @@ profile_duplicate_keys = _on_model(reports.profile_duplicate_key_report)
 exact_duplicate_rows = _on_model(reports.exact_duplicate_rows)
 data_freshness_by_dataset = _on_model(reports.data_freshness_by_dataset)
 peek_rows = _on_model(reports.peek_rows)
+quarantined_rows = _on_model(reports.quarantined_rows)

@@ -599,3 +599,23 @@ def peek_rows(m: RetailModel, n: int = 10) -> DataFrame:
         F.col("_file_name").asc_nulls_last(),
     ] + [F.col(c).cast("string").asc_nulls_last() for c in rest]
     return rows.orderBy(*order).limit(n)
+
+
+def quarantined_rows(m: RetailModel) -> DataFrame:
+    """Rows of every silver table that its gold key gate drops, with the failed rule names
+    and the whole row as JSON text."""
+    from strata.operators.quality import FAILED_RULES, split_by_rules
+    from strata.plans.warehouse import GATE_RULES
+
+    def one(d: str) -> DataFrame:
+        silver = m.silver(d)
+        _, failed = split_by_rules(silver, GATE_RULES[d])
+        return failed.select(
+            F.lit(d).alias("dataset"),
+            F.col(FAILED_RULES).alias("failed_rules"),
+            F.to_json(F.struct(*[F.col(c) for c in silver.columns])).alias("row_json"),
+            "_file_name",
+            "_file_time",
+        )
+
+    return _per_dataset(one)
