@@ -165,7 +165,10 @@ def latest_sale_rows(silver_sales: DataFrame) -> DataFrame:
 
 
 def fact_rows(
-    silver_sales: DataFrame, products_dim: DataFrame, warranty_dim: DataFrame
+    silver_sales: DataFrame,
+    products_dim: DataFrame,
+    warranty_dim: DataFrame | None = None,
+    claims: DataFrame | None = None,
 ) -> DataFrame:
     """The sales fact with the winning row's arrival columns kept for later merges.
 
@@ -174,10 +177,12 @@ def fact_rows(
     real size is known, and otherwise splits the hot products of a skewed sort-merge join.
     Store and category joins are left out: the fact takes ``store_id`` from the sale and
     ``category_id`` from the product, and the dimensions have one row per key, so those joins
-    could neither add a column nor change a row.
+    could neither add a column nor change a row. ``claims`` may be given precomputed as
+    ``latest_claim_per_sale(warranty_dim)`` when many deliveries join the same claims.
     """
     sales = latest_sale_rows(silver_sales)
-    claims = latest_claim_per_sale(warranty_dim)
+    if claims is None:
+        claims = latest_claim_per_sale(warranty_dim)
     products = products_dim.select("product_id", "product_key", "category_id", "price")
     joined = sales.join(claims, "sale_id", "left").join(products, "product_id", "left")
     return joined.select(

@@ -141,3 +141,54 @@ DIM_STORES_SQL = with_star("SELECT * FROM dim_stores")
 DIM_WARRANTY_SQL = with_star("SELECT * FROM dim_warranty")
 DIM_PRODUCTS_FIRST_LOAD_SQL = with_star("SELECT * FROM dim_products")
 FACT_SALES_SQL = with_star("SELECT * FROM fact_sales")
+
+
+# Two product loads: ids delivered before 2022 get keys first (at 2022-01-01), the rest after.
+DIM_PRODUCTS_SECOND_LOAD_SQL = with_star("""
+SELECT CAST(CASE WHEN early THEN rn
+                 ELSE (SELECT count(DISTINCT product_id) FROM silver_products
+                       WHERE product_id IS NOT NULL
+                         AND _file_time < TIMESTAMPTZ '2022-01-01 00:00:00+00') + rn END AS BIGINT)
+         AS product_key,
+       product_id, product_name, category_id, launch_date, price, year, product_version,
+       CASE WHEN early THEN TIMESTAMPTZ '2022-01-01 00:00:00+00'
+            ELSE TIMESTAMPTZ '2025-01-01 00:00:00+00' END AS created_at,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS updated_at
+FROM (
+  SELECT p.*, e.product_id IS NOT NULL AS early,
+         row_number() OVER (PARTITION BY e.product_id IS NOT NULL ORDER BY p.product_id) AS rn
+  FROM product_latest p
+  LEFT JOIN (SELECT DISTINCT product_id FROM silver_products WHERE product_id IS NOT NULL
+             AND _file_time < TIMESTAMPTZ '2022-01-01 00:00:00+00') e USING (product_id))
+""")
+
+# One load per delivery month: keys in order of first delivery month, then product id.
+DIM_PRODUCTS_MONTHLY_REPLAY_SQL = with_star("""
+SELECT CAST(row_number() OVER (ORDER BY f.first_month, p.product_id) AS BIGINT) AS product_key,
+       p.product_id, p.product_name, p.category_id, p.launch_date, p.price, p.year,
+       p.product_version,
+       timezone('UTC', f.first_month + INTERVAL 1 MONTH) AS created_at,
+       (SELECT timezone('UTC', max(date_trunc('month', timezone('UTC', _file_time))) + INTERVAL 1 MONTH)
+        FROM silver_products) AS updated_at
+FROM product_latest p
+JOIN (SELECT product_id, min(date_trunc('month', timezone('UTC', _file_time))) AS first_month
+      FROM silver_products WHERE product_id IS NOT NULL GROUP BY 1) f USING (product_id)
+""")
+
+CLUSTER_PRODUCTS_BY_KEY_SQL = DIM_PRODUCTS_FIRST_LOAD_SQL
+
+REGISTER_CATALOG_TABLES_SQL = with_star("""
+SELECT 'silver.category' AS table_name, count(*) AS row_count FROM silver_category
+UNION ALL SELECT 'silver.products', count(*) FROM silver_products
+UNION ALL SELECT 'silver.sales', count(*) FROM silver_sales
+UNION ALL SELECT 'silver.stores', count(*) FROM silver_stores
+UNION ALL SELECT 'silver.warranty', count(*) FROM silver_warranty
+""")
+
+SILVER_SALES_INCREMENTAL_SQL = SILVER_SALES_SQL
+
+STORE_DAILY_REVENUE_INCREMENTAL_SQL = with_star("""
+SELECT store_id, sale_date, count(*) AS sales, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM fact_sales GROUP BY 1, 2
+""")

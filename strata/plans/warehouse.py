@@ -80,9 +80,10 @@ class Warehouse:
         return {d: self.build_silver(d) for d in datasets}
 
     def silver(self, dataset: str) -> DataFrame:
+        """The stored silver table, built (without side reports) when absent."""
         name = f"silver.{dataset}"
         table = self.lake.table(name)
-        return table if table is not None else self.build_silver(dataset)
+        return table if table is not None else self.build_silver(dataset, side_reports=False)
 
     def gate(self, dataset: str, silver: DataFrame | None = None) -> DataFrame:
         """Rows of silver passing the dataset's key rules; failures go to a quarantine table."""
@@ -107,15 +108,17 @@ class Warehouse:
         return self.lake.write_version(merged, GOLD_TABLES[dataset])
 
     def load_products(
-        self, now: dt.datetime | str, silver: DataFrame | None = None
+        self, now: dt.datetime | str, silver: DataFrame | None = None, gated: bool = False
     ) -> DataFrame:
         """Create ``gold.products`` on first load, else merge into it (see gold.load_products).
 
         The first load is detected by the table's existence in this lake. ``silver`` narrows
-        the input to some deliveries; by default it is the whole silver table.
+        the input to some deliveries; by default it is the whole silver table. With ``gated``
+        the rows have already passed the key gate.
         """
         stored = self._stored("products")
-        merged = gold.load_products(stored, self.gate("products", silver), now)
+        rows = silver if gated and silver is not None else self.gate("products", silver)
+        merged = gold.load_products(stored, rows, now)
         return self.lake.write_version(merged, GOLD_TABLES["products"])
 
     def cluster_by_key(self, name: str, key: str, partitions: int | None = None) -> DataFrame:
