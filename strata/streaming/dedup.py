@@ -1,46 +1,98 @@
-"""Pass each key downstream once, as first delivered, with per-key state in the state store."""
+"""Pass each key downstream once, as first delivered.
+
+A streaming aggregation keeps, per key, the least row by arrival (file time, file name, then
+the row's values as text, nulls lowest) in the state store, which the checkpoint keeps across
+restarts. In update mode each micro-batch outputs the keys it saw with their first-arrival row.
+Deliveries arrive in order, so a key is new in this batch exactly when its first arrival is
+later than every row emitted before; ``foreachBatch`` keeps those, writes them under the batch
+id (a replayed batch overwrites its own output) and records the latest arrival emitted. All of
+it runs in the JVM; nothing is collected per key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from strata.streaming.deliveries import run_until_caught_up
 
 FILE_TIME = "_file_time"
 FILE_NAME = "_file_name"
 
 
-def first_deliveries(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Streaming rows, one per non-null ``key`` over the whole stream: its first arrival.
+def _arrival(prefix: str = ""):
+    return F.struct(F.col(f"{prefix}{FILE_TIME}").alias("t"), F.col(f"{prefix}{FILE_NAME}").alias("n"))
 
-    Rows are grouped by key within each micro-batch; a key already emitted in an earlier batch
-    (its flag is in the state store, kept across restarts by the checkpoint) emits nothing.
-    Keys spread the work evenly, since each group is only the copies of one key.
-    """
-    columns = list(columns)
-    rows = stream.filter(F.col(key).isNotNull()).select(*columns)
+
+def first_rows_by_key(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Streaming aggregation: per non-null key, its first-arrival row (columns of ``first``)."""
     others = [c for c in columns if c not in (FILE_TIME, FILE_NAME)]
-    order = [FILE_TIME, FILE_NAME] + [f"_text{i}" for i in range(len(others))]
-
-    # Runs in the Python workers; it uses only pandas so the workers need nothing else.
-    def pick(
-        key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        state.update((True,))
-        texts = {f"_text{i}": pdf[c].astype("string") for i, c in enumerate(others)}
-        first = pdf.assign(**texts).sort_values(order, na_position="first", kind="stable")
-        yield first.head(1)[columns]
-
-    return rows.groupBy(key).applyInPandasWithState(
-        pick,
-        outputStructType=rows.schema,
-        stateStructType="emitted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    order = F.struct(
+        F.col(FILE_TIME).alias("_t"),
+        F.col(FILE_NAME).alias("_n"),
+        *[F.col(c).cast("string").alias(f"_x{i}") for i, c in enumerate(others)],
+        F.struct(*[F.col(c) for c in columns]).alias("row"),
+    )
+    return (
+        stream.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min(order).alias("first"))
+        .select(F.col("first.row").alias("row"))
+        .select("row.*")
     )
+
+
+def _emitted_up_to(spark: SparkSession, state_dir: str, batch_id: int):
+    try:
+        state = spark.read.parquet(state_dir)
+    except AnalysisException:
+        return None
+    return state.filter(F.col("batch_id") < batch_id).agg(F.max("last")).first()[0]
+
+
+def first_deliveries(
+    stream: DataFrame, key: str, columns: Sequence[str], out_folder: str, checkpoint: str,
+    name: str = "first_deliveries",
+) -> None:
+    """Run until caught up; each key's first delivery lands once under ``out_folder``."""
+    rows_dir, state_dir = f"{out_folder}/rows", f"{out_folder}/_state"
+    firsts = first_rows_by_key(stream, key, columns)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = _emitted_up_to(spark, state_dir, batch_id)
+        if last is None:
+            new = batch
+        else:
+            bound = F.struct(
+                F.lit(last["t"]).cast("timestamp").alias("t"), F.lit(last["n"]).alias("n")
+            )
+            new = batch.filter(_arrival() > bound)
+        new = new.persist()
+        try:
+            new.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
+            newest = new.agg(F.max(_arrival()).alias("last"))
+            newest = newest.select(F.lit(batch_id).cast("long").alias("batch_id"), "last")
+            if last is not None:
+                newest = newest.select("batch_id", F.coalesce("last", bound).alias("last"))
+            newest.write.mode("append").parquet(state_dir)
+        finally:
+            new.unpersist()
+
+    query = (
+        firsts.writeStream.queryName(name)
+        .outputMode("update")
+        .foreachBatch(emit)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+
+
+def read_first_deliveries(spark: SparkSession, out_folder: str, columns: Sequence[str]) -> DataFrame:
+    """Every row the deduplicated stream emitted."""
+    return spark.read.parquet(f"{out_folder}/rows").select(*columns)
