@@ -21,11 +21,7 @@ def available_jobs() -> dict:
         module = importlib.import_module(name)
         for attr in dir(module):
             fn = getattr(module, attr)
-            if callable(fn) and not attr.startswith("_") and getattr(fn, "__module__", "") in (
-                name,
-                "strata.jobs.reports",
-                "strata.jobs.layers",
-            ):
+            if callable(fn) and not attr.startswith("_") and getattr(fn, "__module__", "") == name:
                 jobs[attr] = fn
     return jobs
 
