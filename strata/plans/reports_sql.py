@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports in ``strata.plans.reports``.
+"""DuckDB SQL stating what each report in ``strata.plans.reports`` returns.
 
 Each constant selects from the shared star-schema chain of ``star_sql`` over the bronze tables
 registered as views named ``bronze_<dataset>``.

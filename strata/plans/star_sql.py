@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver tables, dimensions and fact.
+"""DuckDB SQL stating what the silver tables, dimensions and fact hold.
 
 Each constant states what a job returns as plain set-based SQL over the bronze tables
 registered as views named ``bronze_<dataset>``. Tests run them in DuckDB and compare the

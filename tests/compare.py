@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference results."""
+"""Order-insensitive comparison of Spark results with DuckDB results."""
 
 from __future__ import annotations
 
@@ -67,6 +67,6 @@ def diff(spark_rows: list[tuple], ref_rows: list[tuple], limit: int = 8) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return (
-        f"spark rows={len(spark_rows)} reference rows={len(ref_rows)}\n"
-        f"only in spark: {only_a}\nonly in reference: {only_b}"
+        f"spark rows={len(spark_rows)} duckdb rows={len(ref_rows)}\n"
+        f"only in spark: {only_a}\nonly in duckdb: {only_b}"
     )

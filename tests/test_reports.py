@@ -1,4 +1,4 @@
-"""Reports without reference SQL: approximate answers within their stated error, samples,
+"""Reports without DuckDB SQL: approximate answers within their stated error, samples,
 and the quarantine list."""
 
 import math
