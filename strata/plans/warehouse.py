@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -142,10 +143,27 @@ class Warehouse:
         merged = gold.merge_fact(self._stored("sales"), incoming)
         return self.lake.write_version(merged, GOLD_TABLES["sales"])
 
-    def load_gold(self, now: dt.datetime | str) -> dict[str, DataFrame]:
-        """Dimensions first, then the fact."""
-        out = {d: self.load_type1_dimension(d) for d in ("category", "stores", "warranty")}
-        out["products"] = self.load_products(now)
+    def load_gold(self, now: dt.datetime | str, parallel: bool = True) -> dict[str, DataFrame]:
+        """Dimensions first, then the fact.
+
+        The four dimensions and the silver sales table do not depend on each other, so their
+        Spark jobs are submitted from separate threads and share the cluster; the fact waits for
+        all of them, and a failure of any of them stops the load.
+        """
+        loads = {
+            d: (lambda d=d: self.load_type1_dimension(d)) for d in ("category", "stores", "warranty")
+        }
+        loads["products"] = lambda: self.load_products(now)
+        if parallel:
+            loads["silver sales"] = lambda: self.silver("sales")
+            for database in ("silver", "quality", "gold"):
+                self.lake.prepare(database)
+            with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+                futures = {d: pool.submit(fn) for d, fn in loads.items()}
+                out = {d: f.result() for d, f in futures.items()}
+            out.pop("silver sales")
+        else:
+            out = {d: fn() for d, fn in loads.items()}
         out["sales"] = self.load_fact()
         return out
 

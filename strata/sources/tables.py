@@ -24,6 +24,10 @@ class Lake:
     def folder(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def prepare(self, database: str) -> None:
+        """Create a database of this lake ahead of concurrent writers."""
+        self._ensure_database(database)
+
     def _ensure_database(self, database: str) -> None:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog/{database}.db'"
