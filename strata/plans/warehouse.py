@@ -64,18 +64,29 @@ class Warehouse:
     # Silver -------------------------------------------------------------------------------
 
     def build_silver(self, dataset: str, side_reports: bool = True) -> DataFrame:
-        """Overwrite ``silver.<dataset>`` from bronze; optionally write its side reports."""
+        """Overwrite ``silver.<dataset>`` from bronze; optionally write its side reports.
+
+        The table and its two reports are independent jobs over the same bronze rows, so they
+        are submitted together from separate threads.
+        """
         bronze = self.bronze(dataset)
-        stored = self.lake.overwrite(build_silver(dataset, bronze), f"silver.{dataset}")
+        for database in ("silver", "quality"):
+            self.lake.prepare(database)
+        writes = {
+            "table": lambda: self.lake.overwrite(build_silver(dataset, bronze), f"silver.{dataset}")
+        }
         if side_reports:
-            self.lake.overwrite(
+            writes["nulls"] = lambda: self.lake.overwrite(
                 profile_nulls(bronze, f"bronze_{dataset}"), f"quality.{dataset}_null_counts"
             )
-            self.lake.overwrite(
+            writes["keys"] = lambda: self.lake.overwrite(
                 profile_duplicate_keys(bronze, BRONZE_KEYS[dataset]),
                 f"quality.{dataset}_duplicate_keys",
             )
-        return stored
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            futures = {name: pool.submit(fn) for name, fn in writes.items()}
+            results = {name: f.result() for name, f in futures.items()}
+        return results["table"]
 
     def build_all_silver(self, datasets: Sequence[str] = DATASETS) -> dict[str, DataFrame]:
         return {d: self.build_silver(d) for d in datasets}
