@@ -42,7 +42,9 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(available_jobs())))
+        for name, fn in sorted(available_jobs().items()):
+            summary = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {summary[0] if summary else ''}")
         return
     spark = build_session()
     if args.command == "flow":
