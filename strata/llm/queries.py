@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import lines, mixing, packing, repetition, simhash, toxicity
+from strata.llm import language_model, lines, mixing, packing, repetition, simhash, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -30,6 +30,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, by a model that never saw a seventh of them."""
+    held_out = F.coalesce(_in_fold("doc_id", 7, 2), F.lit(False))
+    found = language_model.score_texts(_documents(spark, root), ~held_out)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document in sequences of at most 1,024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

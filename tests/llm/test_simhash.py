@@ -54,10 +54,11 @@ def test_components_of_random_links(spark):
     rng = random.Random(1)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 460)]
     links += [(5, 5), (None, 3), links[0]]
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    table = spark.createDataFrame(links, "a long, b long")
+    whole, shared = ({r.node: r.component for r in connected_components(table, share_links=n).collect()} for n in (1000, 40))
     pairs = {(a, b) for a, b in links if a is not None} | {(b, a) for a, b in links if a is not None}
     label = groups(sorted({x for p in pairs for x in p}), lambda i, j: (i, j) in pairs)
-    assert found == {i: c for i, c in label.items() if i != c}
+    assert whole == shared == {i: c for i, c in label.items() if i != c}
 
 
 def test_nulls_repeats_and_no_rows(spark):
