@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_model, lines, mixing, packing, repetition, simhash, toxicity
+from strata.llm import language_model, lines, mixing, packing, passages, repetition, simhash, toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +80,16 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "removed_lines", F.size("removed_lines").cast("long").alias("n_removed"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that a smaller document also holds."""
+    out = passages.mark_repeats(_documents(spark, root))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return out.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(passages.without_repeats(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
+    )
