@@ -2,14 +2,15 @@
 
 Every string of ``LENGTH`` bytes has one anchor: the run of ``ANCHOR_BYTES`` bytes in it with the
 least hash. Equal strings have equal anchors, so a string can only repeat in another document if
-its anchor does. Anchors are counted over all documents; strings around those that more than one
-document holds are dealt out by anchor into shards. The suffixes of each shard are sorted by
+its anchor does. Anchors are counted over all documents; what surrounds those that more than one
+document holds is dealt out by anchor into shards, where the anchor's hash stands for its bytes. The suffixes of each shard are sorted by
 induction, and neighbours whose common prefix reaches ``LENGTH`` bytes are the same string, which
 stays in the document with the smallest id and is cut from all others.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +24,14 @@ from strata.llm.suffixes import repeats_predecessor, suffix_array
 from strata.session import ensure_checkpoint_dir
 
 LENGTH = 50
-ANCHOR_BYTES = 28
+ANCHOR_BYTES = 24
 MOST_BITS = 1 << 30  # 128 MB; a fuller bitmap lets more strings through to be compared
 _SHARD_BYTES = 1_500_000
 _BLOCK_BYTES = 4_000_000  # long texts are read in blocks of so many strings
 _PLACE_BITS = np.uint64(23)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_AROUND = LENGTH - ANCHOR_BYTES  # bytes that a string has besides its anchor
+_SIGN_BYTES = 10  # an anchor's hash, seven bits to a byte
 _NO_ID = -(1 << 63)  # stands for a null id, which counts as smaller than all others
 
 
@@ -46,9 +49,9 @@ def _anchor_hashes(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def anchored_strings(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def anchored_strings(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block of a text: its offset, and for each group of neighbouring strings that share an
-    anchor the anchor's hash, the first string's place and the place after the last one's."""
+    anchor the anchor's hash and place, the first string's place and the place after the last one's."""
     for offset in range(0, len(text) - LENGTH + 1, _BLOCK_BYTES):
         block = np.frombuffer(text, np.uint8)[offset : offset + _BLOCK_BYTES + LENGTH - 1]
         hashes = _anchor_hashes(block)
@@ -60,7 +63,7 @@ def anchored_strings(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray,
             reach += by
         starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         places = (least[starts] & np.uint64((1 << 23) - 1)).astype(np.int64)
-        yield offset, hashes[places].view(np.int64), starts, np.append(starts[1:], len(least))
+        yield offset, hashes[places].view(np.int64), places, starts, np.append(starts[1:], len(least))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +72,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 500)
             found, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for doc, text in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
-                for _, anchors, _, _ in anchored_strings(text or b""):
+                for _, anchors, *_ in anchored_strings(text or b""):
                     found.append(np.unique(anchors))
                     ids.append(np.full(len(found[-1]), doc))
             yield pa.RecordBatch.from_arrays(
@@ -77,8 +80,15 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _sign(anchor: int) -> bytes:
+    return bytes(anchor >> shift & 127 for shift in range(0, 7 * _SIGN_BYTES, 7))
+
+
 class _Shard:
-    """Strings around common anchors, each distinct stretch of text kept once."""
+    """Stretches of text around common anchors, each distinct one kept once.
+
+    A stretch is what lies to the left and right of its anchor, with the anchor's sign between.
+    """
 
     def __init__(self) -> None:
         self.texts: list[bytes] = []
@@ -86,12 +96,21 @@ class _Shard:
         self.places: list[list[tuple[int, int]]] = []
         self.size = 0
 
-    def add(self, text: bytes, doc: int, row: int, start: int) -> int:
-        self.texts.append(text)
-        self.docs.append(doc)
-        self.places.append([(row, start)])
-        self.size += len(text) + 1
-        return len(self.texts) - 1
+    def add_group(self, anchor: int, group: dict[tuple[bytes, bytes], tuple[int, list]]) -> None:
+        """Add the stretches around one anchor, but for those that no other can share a string with.
+
+        A string has at least half of its other bytes on one side of the anchor.
+        """
+        half = _AROUND // 2
+        near = Counter(left[-half:] for left, _ in group if len(left) >= half)
+        near.update(right[:half] + b"\0" for _, right in group if len(right) >= half)
+        sign = _sign(anchor)
+        for (left, right), (doc, places) in group.items():
+            if near[left[-half:]] > 1 or near[right[:half] + b"\0"] > 1:
+                self.texts.append(left + sign + right)
+                self.docs.append(doc)
+                self.places.append(places)
+                self.size += len(self.texts[-1]) + 1
 
     def repeats(self) -> Iterator[tuple[int, int, int]]:
         """(row, start, end) of every stretch whose strings also lie in a smaller document."""
@@ -105,19 +124,20 @@ class _Shard:
         order = suffix_array(text)
         owner = np.repeat(np.arange(len(lengths)), lengths + 1)
         own = owner[order]
-        inside = order + LENGTH <= (begins + lengths)[own]
+        length = _AROUND + _SIGN_BYTES
+        inside = order + length <= (begins + lengths)[own]
         order, own = order[inside], own[inside]
-        heads = np.flatnonzero(~repeats_predecessor(text, order, LENGTH))
+        heads = np.flatnonzero(~repeats_predecessor(text, order, length))
         docs = np.array(self.docs)[own]
         least = np.repeat(np.minimum.reduceat(docs, heads), np.diff(np.append(heads, len(docs))))
         cut = np.sort(order[least < docs])
         if not len(cut):
             return
         first = np.flatnonzero(np.concatenate([[True], np.diff(cut) > 1]))
-        ends = cut[np.append(first[1:], len(cut)) - 1] + LENGTH
+        ends = cut[np.append(first[1:], len(cut)) - 1]
         for start, end, i in zip(cut[first].tolist(), ends.tolist(), owner[cut[first]].tolist()):
             for row, place in self.places[i]:
-                yield row, place + start - int(begins[i]), place + end - int(begins[i])
+                yield row, place + start - int(begins[i]), place + end - int(begins[i]) + LENGTH
 
 
 _SPANS = "row long, start long, end long"
@@ -125,7 +145,9 @@ _SPANS = "row long, start long, end long"
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches among strings that come sorted by anchor and document."""
-    shard, seen, anchor = _Shard(), {}, None
+    shard, anchor = _Shard(), None
+    # Of the current anchor: its stretches, with the first document and all places of that one.
+    group: dict[tuple[bytes, bytes], tuple[int, list[tuple[int, int]]]] = {}
 
     def spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
         columns = [list(c) for c in zip(*found)] or [[]] * 3
@@ -133,20 +155,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         known = []
-        for own, doc, row, start, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for own, doc, row, start, left, right in zip(*(c.to_pylist() for c in batch.columns)):
             if own != anchor:
-                anchor, seen = own, {}
+                if len(group) > 1:
+                    shard.add_group(anchor, group)
+                anchor, group = own, {}
                 if shard.size > _SHARD_BYTES:
                     yield spans(list(shard.repeats()))
                     shard = _Shard()
-            at = seen.get(text)
-            if at is None:
-                seen[text] = shard.add(text, doc, row, start)
-            elif shard.docs[at] < doc:
-                known.append((row, start, start + len(text)))
+            first, places = group.setdefault((left, right), (doc, []))
+            if first < doc:
+                known.append((row, start, start + len(left) + ANCHOR_BYTES + len(right)))
             else:
-                shard.places[at].append((row, start))
+                places.append((row, start))
         yield spans(known)
+    if len(group) > 1:
+        shard.add_group(anchor, group)
     yield spans(list(shard.repeats()))
 
 
@@ -191,7 +215,7 @@ def mark_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     counted = texts.mapInArrow(_anchors, "anchor long, doc long").groupBy("anchor")
     common = counted.agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b").select("anchor").checkpoint()
-    bits = min(MOST_BITS, max(BITS, 1 << (8 * common.count()).bit_length()))
+    bits = min(MOST_BITS, max(BITS, 1 << (32 * common.count()).bit_length()))
     bitmap = spark.sparkContext.broadcast(
         collect_bitmap(common, F.col("anchor").bitwiseAND(F.lit(bits - 1)), bits)
     )
@@ -201,20 +225,22 @@ def mark_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             for at in range(0, batch.num_rows, 200):
                 found: list[tuple] = []
                 for row, doc, text in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns)):
-                    for offset, anchors, starts, ends in anchored_strings(text or b""):
+                    for offset, anchors, places, starts, ends in anchored_strings(text or b""):
                         shared = is_set(bitmap.value, anchors & (bits - 1))
-                        starts, ends = (starts[shared] + offset).tolist(), (ends[shared] + offset).tolist()
+                        places, starts, ends = ((x[shared] + offset).tolist() for x in (places, starts, ends))
                         found += [
-                            (anchor, doc, row, a, text[a : b + LENGTH - 1])
-                            for anchor, a, b in zip(anchors[shared].tolist(), starts, ends)
+                            (anchor, doc, row, a, text[a:p], text[p + ANCHOR_BYTES : b + LENGTH - 1])
+                            for anchor, p, a, b in zip(anchors[shared].tolist(), places, starts, ends)
                         ]
-                lists = [list(c) for c in zip(*found)] or [[]] * 5
+                lists = [list(c) for c in zip(*found)] or [[]] * 6
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in lists[:4]), pa.array(lists[4], pa.binary())],
-                    names=["anchor", "doc", "row", "start", "text"],
+                    [pa.array(c, pa.int64()) for c in lists[:4]] + [pa.array(c, pa.binary()) for c in lists[4:]],
+                    names=["anchor", "doc", "row", "start", "left", "right"],
                 )
 
-    strings = texts.mapInArrow(candidates, "anchor long, doc long, row long, start long, text binary")
+    strings = texts.mapInArrow(
+        candidates, "anchor long, doc long, row long, start long, left binary, right binary"
+    )
     dealt = strings.repartition("anchor").sortWithinPartitions("anchor", "doc", "row", "start")
     spans = dealt.mapInArrow(_compare, _SPANS).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = spans.mapInArrow(_merge_spans, "row long, spans array<struct<start:long,end:long>>").checkpoint()

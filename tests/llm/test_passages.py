@@ -64,7 +64,7 @@ def test_equal_strings_have_equal_anchors_whatever_the_blocks(monkeypatch):
 
     def anchor_of_each():
         found = {}
-        for offset, anchors, starts, ends in passages.anchored_strings(text):
+        for offset, anchors, _, starts, ends in passages.anchored_strings(text):
             for anchor, a, b in zip(anchors.tolist(), starts.tolist(), ends.tolist()):
                 found.update(dict.fromkeys(range(offset + a, offset + b), anchor))
         return found
