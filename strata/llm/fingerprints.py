@@ -76,8 +76,11 @@ def winnow(
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared share of two fingerprints' distinct hashes, 0 to 1; two empty ones are alike."""
-    x, y = F.array_distinct(a["hash"]), F.array_distinct(b["hash"])
+    """Shared share of the distinct hashes of two fingerprints, given as arrays of hashes, 0 to 1.
+
+    Two empty ones are alike.
+    """
+    x, y = F.array_distinct(a), F.array_distinct(b)
     shared = F.size(F.array_intersect(x, y))
     every = F.size(x) + F.size(y) - shared
     return F.when(every == 0, F.lit(1.0)).otherwise(shared / every)

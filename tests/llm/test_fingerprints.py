@@ -36,5 +36,5 @@ def test_likeness(spark):
     texts = ["", " ", sentence(1, 50), sentence(1, 50), sentence(2, 50)]
     f = {r.doc_id: r.fingerprint for r in winnow(documents(spark, texts)).collect()}
     pairs = spark.createDataFrame([(f[0], f[1]), (f[2], f[3]), (f[2], f[4]), (f[0], f[2])], winnow(documents(spark, [])).selectExpr("fingerprint a", "fingerprint b").schema)
-    assert [r.n for r in pairs.select(likeness(F.col("a"), F.col("b")).alias("n")).collect()] == [1.0, 1.0, 0.0, 0.0]
+    assert [r.n for r in pairs.select(likeness(F.col("a.hash"), F.col("b.hash")).alias("n")).collect()] == [1.0, 1.0, 0.0, 0.0]
     assert winnow(documents(spark, [])).count() == 0
