@@ -33,7 +33,7 @@ def main(argv=None) -> None:
     flow_p.add_argument("--lake-root", required=True)
     flow_p.add_argument("--landing-root")
     flow_p.add_argument("--datasets", default="category,stores,products,sales,warranty")
-    flow_p.add_argument("--now", default="2025-01-01 00:00:00")
+    flow_p.add_argument("--now", default=None, help="load time, UTC; the current time by default")
     job_p = sub.add_parser("job", help="run one job and write its result as Parquet")
     job_p.add_argument("name")
     job_p.add_argument("--bronze-root", required=True)

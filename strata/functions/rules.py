@@ -11,8 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date, ignoring outer white space: yyyy, yyyy-M or yyyy-M-d (one or two digit parts),
-# optionally followed by a space or 'T' and a time of day.
-LENIENT_DATE_PATTERN = r"^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
+# optionally followed by a space or 'T' and a time of day, with an optional zone.
+LENIENT_DATE_PATTERN = (
+    r"\A([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?"
+    r"(?:[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:[.][0-9]+)?)?"
+    r" ?(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z"
+)
 
 # Outer white space that the lenient date rule ignores: space, tab, line feed, carriage
 # return, form feed and vertical tab.
@@ -20,10 +24,10 @@ OUTER_WHITESPACE = " \t\n\r\f\x0b"
 
 # A whole number with an optional sign and fraction, or a fraction alone, between optional
 # outer spaces. Values are truncated toward zero.
-LENIENT_INT_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
+LENIENT_INT_PATTERN = r"\A *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *\z"
 
 # Exactly two-digit day, two-digit month and four-digit year joined by '-'.
-DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DAY_FIRST_DATE_PATTERN = r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 
 # A parenthesised group, shortest match, with the white space before it.
 PARENTHETICAL_WITH_SPACE_PATTERN = r"\s*\(.*?\)"
@@ -70,10 +74,11 @@ def lenient_int(c: Column | str) -> Column:
 
     Accepts an optional sign and digits with an optional fraction, or a fraction alone, between
     optional outer spaces. Anything else, or a value beyond 32 bits, gives null. One regular
-    expression checks the shape; a decimal cast reads the value and truncates it.
+    expression checks the shape; the digits before the point are the value.
     """
     col = _col(c)
-    value = F.btrim(col, F.lit(" ")).try_cast("decimal(38,10)").try_cast("bigint")
+    whole = F.substring_index(F.btrim(col, F.lit(" ")), ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("bigint"))
     return F.when(
         col.rlike(LENIENT_INT_PATTERN) & value.between(_INT_MIN, _INT_MAX), value.cast("int")
     )
@@ -94,6 +99,11 @@ def default_if_blank(c: Column | str, default: str = SINGLE_VERSION) -> Column:
     return F.coalesce(F.nullif(_col(c), F.lit("")), F.lit(default))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))
+
+
 def month_label(c: Column | str) -> Column:
     """The yyyy-MM label of a date."""
     return F.date_format(_col(c), "yyyy-MM")

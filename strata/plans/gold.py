@@ -169,6 +169,7 @@ def fact_rows(
     products_dim: DataFrame,
     warranty_dim: DataFrame | None = None,
     claims: DataFrame | None = None,
+    with_claims: bool = True,
 ) -> DataFrame:
     """The sales fact with the winning row's arrival columns kept for later merges.
 
@@ -179,18 +180,21 @@ def fact_rows(
     ``category_id`` from the product, and the dimensions have one row per key, so those joins
     could neither add a column nor change a row. ``claims`` may be given precomputed as
     ``latest_claim_per_sale(warranty_dim)`` when many deliveries join the same claims.
+    Without ``with_claims`` there is no ``claim_id``, and claims are not read at all.
     """
     sales = latest_sale_rows(silver_sales)
-    if claims is None:
-        claims = latest_claim_per_sale(warranty_dim)
+    if with_claims:
+        if claims is None:
+            claims = latest_claim_per_sale(warranty_dim)
+        sales = sales.join(claims, "sale_id", "left")
     products = products_dim.select("product_id", "product_key", "category_id", "price")
-    joined = sales.join(claims, "sale_id", "left").join(products, "product_id", "left")
+    joined = sales.join(products, "product_id", "left")
     return joined.select(
         "sale_id",
         "product_key",
         "store_id",
         "category_id",
-        "claim_id",
+        *(["claim_id"] if with_claims else []),
         "sale_date",
         "price",
         "quantity",

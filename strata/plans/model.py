@@ -79,5 +79,18 @@ class RetailModel:
         )
         return df if with_arrival else df.select(*gold.FACT_SALES_COLUMNS)
 
+    def sale_rows(self) -> DataFrame:
+        """The row that counts for each sale id, without any dimension."""
+        return self._get("sale_rows", lambda: gold.latest_sale_rows(self.silver("sales")))
+
+    def sale_lines(self) -> DataFrame:
+        """The sales fact without ``claim_id``, for reports that need no claims."""
+        return self._get(
+            "sale_lines",
+            lambda: gold.fact_rows(
+                self.silver("sales"), self.dim_products(), with_claims=False
+            ).drop(*ARRIVAL_COLUMNS),
+        )
+
     def without_arrival(self, df: DataFrame) -> DataFrame:
         return df.drop(*ARRIVAL_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.rules import day_first_date, lenient_date, lenient_int, month_label
+from strata.functions.rules import day_first_date, lenient_date, lenient_int, month_label, utc_date
 from strata.operators.latest import first_arrival_first
 from strata.operators.quality import (
     counts_by_rules,
@@ -77,7 +77,7 @@ def days_to_claim_histogram(m: RetailModel) -> DataFrame:
 
 def claim_status_summary(m: RetailModel) -> DataFrame:
     """Current claims per repair status, case folded, with how many name a known sale."""
-    sales = m.fact().select(F.col("sale_id").alias("_known_sale"))
+    sales = m.sale_rows().select(F.col("sale_id").alias("_known_sale"))
     claims = m.dim_warranty().join(
         sales, F.col("sale_id") == F.col("_known_sale"), "left"
     )
@@ -120,7 +120,7 @@ def claims_before_sale(m: RetailModel) -> DataFrame:
     claims = m.dim_warranty().select(
         "claim_id", "sale_id", lenient_date("claim_date").alias("claim_date")
     )
-    sales = m.fact().select("sale_id", "sale_date")
+    sales = m.sale_rows().select("sale_id", "sale_date")
     joined = claims.join(sales, "sale_id").filter(
         F.col("claim_date").isNotNull()
         & F.col("sale_date").isNotNull()
@@ -137,7 +137,7 @@ def claims_before_sale(m: RetailModel) -> DataFrame:
 
 def orphan_claims_report(m: RetailModel) -> DataFrame:
     """Current claims whose sale id matches no fact sale (null sale ids included)."""
-    sales = m.fact().select("sale_id")
+    sales = m.sale_rows().select("sale_id")
     return m.dim_warranty().join(sales, "sale_id", "left_anti").select(
         "claim_id", "sale_id", "claim_date"
     )
@@ -148,7 +148,7 @@ def orphan_claims_report(m: RetailModel) -> DataFrame:
 
 def monthly_active_products(m: RetailModel) -> DataFrame:
     """Distinct products and stores with at least one sale in each month."""
-    fact = m.fact().filter(F.col("sale_date").isNotNull())
+    fact = m.sale_lines().filter(F.col("sale_date").isNotNull())
     return fact.groupBy(month_label("sale_date").alias("month")).agg(
         F.countDistinct("product_key").alias("active_products"),
         F.countDistinct("store_id").alias("active_stores"),
@@ -157,7 +157,7 @@ def monthly_active_products(m: RetailModel) -> DataFrame:
 
 def store_activity_span(m: RetailModel) -> DataFrame:
     """First and last sale date, active days and sales count per store."""
-    fact = m.fact().filter(F.col("store_id").isNotNull())
+    fact = m.sale_lines().filter(F.col("store_id").isNotNull())
     return fact.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("sales"),
         F.min("sale_date").alias("first_sale_date"),
@@ -168,7 +168,7 @@ def store_activity_span(m: RetailModel) -> DataFrame:
 
 def weekday_sales_profile(m: RetailModel) -> DataFrame:
     """Sales and revenue per store and weekday (1 = Monday ... 7 = Sunday)."""
-    fact = m.fact().filter(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
+    fact = m.sale_lines().filter(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
     return fact.groupBy("store_id", (F.weekday("sale_date") + 1).alias("weekday")).agg(
         F.count(F.lit(1)).alias("sales"), _sum_or_zero("revenue").alias("revenue")
     )
@@ -176,7 +176,7 @@ def weekday_sales_profile(m: RetailModel) -> DataFrame:
 
 def revenue_by_month(m: RetailModel) -> DataFrame:
     """Monthly sales, units and revenue; undated sales form one row with a null month."""
-    return m.fact().groupBy(month_label("sale_date").alias("month")).agg(
+    return m.sale_lines().groupBy(month_label("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"),
         _sum_or_zero("quantity").alias("units"),
         F.sum("revenue").cast("bigint").alias("revenue"),
@@ -185,7 +185,7 @@ def revenue_by_month(m: RetailModel) -> DataFrame:
 
 def revenue_by_category_month(m: RetailModel) -> DataFrame:
     """Monthly sales, units and revenue per category, with the category's current name."""
-    per_group = m.fact().groupBy("category_id", month_label("sale_date").alias("month")).agg(
+    per_group = m.sale_lines().groupBy("category_id", month_label("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"),
         _sum_or_zero("quantity").alias("units"),
         F.sum("revenue").cast("bigint").alias("revenue"),
@@ -198,7 +198,7 @@ def revenue_by_category_month(m: RetailModel) -> DataFrame:
 def revenue_rollup_country_store(m: RetailModel) -> DataFrame:
     """Revenue rolled up from store to country to the grand total."""
     stores = m.dim_stores().select("store_id", "country")
-    fact = m.fact().join(stores, "store_id", "left")
+    fact = m.sale_lines().join(stores, "store_id", "left")
     rolled = fact.rollup("country", "store_id").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("revenue").cast("bigint").alias("revenue"),
@@ -212,7 +212,7 @@ def revenue_rollup_country_store(m: RetailModel) -> DataFrame:
 
 def top_products_per_category(m: RetailModel, top: int = 10) -> DataFrame:
     """The best-selling products by revenue in each category, ties by product id."""
-    fact = m.fact().filter(F.col("product_key").isNotNull() & F.col("category_id").isNotNull())
+    fact = m.sale_lines().filter(F.col("product_key").isNotNull() & F.col("category_id").isNotNull())
     per_product = fact.groupBy("category_id", "product_key").agg(
         _sum_or_zero("revenue").alias("revenue")
     )
@@ -231,7 +231,7 @@ def top_products_per_category(m: RetailModel, top: int = 10) -> DataFrame:
 def top_stores_per_country(m: RetailModel, top: int = 5) -> DataFrame:
     """The highest-revenue known stores of each country, ties by store id."""
     stores = m.dim_stores().filter(F.col("country").isNotNull())
-    per_store = m.fact().groupBy("store_id").agg(_sum_or_zero("revenue").alias("revenue"))
+    per_store = m.sale_lines().groupBy("store_id").agg(_sum_or_zero("revenue").alias("revenue"))
     named = per_store.join(stores.select("store_id", "store_name", "country"), "store_id")
     window = Window.partitionBy("country").orderBy(F.col("revenue").desc(), F.col("store_id").asc())
     ranked = named.withColumn("rank", F.row_number().over(window)).filter(F.col("rank") <= top)
@@ -240,7 +240,7 @@ def top_stores_per_country(m: RetailModel, top: int = 5) -> DataFrame:
 
 def store_day_revenue(m: RetailModel) -> DataFrame:
     """(store_id, sale_date, day_revenue) for store-days with at least one sale."""
-    fact = m.fact().filter(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
+    fact = m.sale_lines().filter(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
     return fact.groupBy("store_id", "sale_date").agg(_sum_or_zero("revenue").alias("day_revenue"))
 
 
@@ -276,7 +276,7 @@ def revenue_anomaly_days(m: RetailModel, min_days: int = 30, sigmas: float = 3.0
 
 def category_yoy_growth(m: RetailModel) -> DataFrame:
     """Revenue per category and year against the year before."""
-    fact = m.fact().filter(F.col("category_id").isNotNull() & F.col("sale_date").isNotNull())
+    fact = m.sale_lines().filter(F.col("category_id").isNotNull() & F.col("sale_date").isNotNull())
     yearly = fact.groupBy("category_id", F.year("sale_date").alias("year")).agg(
         _sum_or_zero("revenue").alias("revenue")
     )
@@ -293,7 +293,7 @@ def category_yoy_growth(m: RetailModel) -> DataFrame:
 
 def product_version_revenue_share(m: RetailModel) -> DataFrame:
     """Revenue and share of revenue per product version label."""
-    fact = m.fact().filter(F.col("product_key").isNotNull())
+    fact = m.sale_lines().filter(F.col("product_key").isNotNull())
     versions = m.dim_products().select("product_key", "product_version")
     per_version = (
         fact.join(versions, "product_key")
@@ -314,7 +314,7 @@ def launch_cohort_sales_90d(m: RetailModel, days: int = 90) -> DataFrame:
     )
     launch = products.select("product_key", "launch_date", F.col("year").alias("launch_year"))
     early = (
-        m.fact()
+        m.sale_lines()
         .join(launch, "product_key")
         .filter(
             (F.datediff("sale_date", "launch_date") >= 0)
@@ -337,7 +337,7 @@ def launch_cohort_sales_90d(m: RetailModel, days: int = 90) -> DataFrame:
 def product_first_sale_lag(m: RetailModel) -> DataFrame:
     """Days from each product's launch to its first recorded sale."""
     first = (
-        m.fact()
+        m.sale_lines()
         .filter(F.col("sale_date").isNotNull() & F.col("product_key").isNotNull())
         .groupBy("product_key")
         .agg(F.min("sale_date").alias("first_sale_date"))
@@ -357,7 +357,7 @@ def product_first_sale_lag(m: RetailModel) -> DataFrame:
 
 def approx_distinct_products_per_store(m: RetailModel, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct products sold per store (1% relative error)."""
-    fact = m.fact().filter(F.col("store_id").isNotNull() & F.col("product_key").isNotNull())
+    fact = m.sale_lines().filter(F.col("store_id").isNotNull() & F.col("product_key").isNotNull())
     return fact.groupBy("store_id").agg(
         F.approx_count_distinct("product_key", rsd).cast("bigint").alias("est_products")
     )
@@ -365,7 +365,7 @@ def approx_distinct_products_per_store(m: RetailModel, rsd: float = 0.01) -> Dat
 
 def approx_quantity_quantiles_by_category(m: RetailModel, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of units per sale line per category."""
-    fact = m.fact().filter(F.col("category_id").isNotNull() & F.col("quantity").isNotNull())
+    fact = m.sale_lines().filter(F.col("category_id").isNotNull() & F.col("quantity").isNotNull())
     q = F.percentile_approx("quantity", [0.5, 0.9, 0.99], accuracy)
     return fact.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "category_id",
@@ -383,7 +383,7 @@ def approx_heavy_hitter_products(m: RetailModel, share: float = 0.01) -> DataFra
     as small as a sketch would (one row per product and map task), and its counts are exact,
     which is within any stated error.
     """
-    fact = m.fact().filter(F.col("product_key").isNotNull())
+    fact = m.sale_lines().filter(F.col("product_key").isNotNull())
     counts = fact.groupBy("product_key").agg(F.count(F.lit(1)).alias("est_sales"))
     total = F.sum("est_sales").over(Window.partitionBy(F.lit(1)))
     return counts.withColumn("_total", total).filter(
@@ -397,7 +397,7 @@ def sample_sales_by_store(m: RetailModel, fraction: float = 0.01, seed: int = 42
     Each row's draw is a seeded 64-bit hash of its sale id, so the sample does not depend on
     partitioning or on the order rows are read, and the same seed gives the same rows.
     """
-    fact = m.fact().filter(F.col("store_id").isNotNull())
+    fact = m.sale_lines().filter(F.col("store_id").isNotNull())
     scale = 1_000_000
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("sale_id")), F.lit(scale))
     return fact.filter(draw < F.lit(int(round(fraction * scale))))
@@ -433,7 +433,7 @@ def late_arrival_profile(m: RetailModel, late_after_days: int = 7) -> DataFrame:
     rows = m.bronze("sales").select(
         day_first_date("sale_date").alias("sale_day"), "_file_time"
     ).filter(F.col("sale_day").isNotNull())
-    lag = F.datediff(F.to_date("_file_time"), F.col("sale_day"))
+    lag = F.datediff(utc_date("_file_time"), F.col("sale_day"))
     return rows.groupBy(month_label("sale_day").alias("sale_month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(lag > late_after_days).alias("late_rows"),

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DATASETS = ("category", "stores", "products", "sales", "warranty")
 
@@ -24,9 +23,6 @@ BRONZE_KEYS = {
     "warranty": "claim_id",
 }
 
-# Datasets whose silver layer trims outer spaces of every value, key included.
-TRIMMED_KEYS = ("stores", "warranty")
-
 # Natural key column of each dataset after cleaning (silver case).
 SILVER_KEYS = {
     "category": "category_id",
@@ -41,30 +37,6 @@ def bronze_path(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/bronze_{dataset}.parquet"
 
 
-def _silver_key(df: DataFrame, dataset: str):
-    """The expression silver turns the dataset's key into (trimmed where silver trims), so a
-    spread on it is the partitioning the per-key window after silver asks for."""
-    key = df[BRONZE_KEYS[dataset]]
-    return F.btrim(key, F.lit(" ")) if dataset in TRIMMED_KEYS else key
-
-
-def spread_narrow_scan(df: DataFrame, key) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, by hash of ``key``.
-
-    Parquet splits by row group, so a compact file with one large row group is read by one task
-    and every per-row parse after it runs single-threaded. Fewer splits than cores means the
-    input is at most a few hundred megabytes, so one shuffle of it is cheap; a large table
-    already has enough splits and is left alone (the check only plans the scan). Hashing on the
-    natural key needs no sort, unlike a round-robin spread, and the later per-key window or
-    join on that key reuses the partitioning instead of shuffling again.
-    """
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(partitions, df[key] if isinstance(key, str) else key)
-    return df
-
-
 def read_bronze(
     spark: SparkSession, root: str, dataset: str, appended: Sequence[str] = ()
 ) -> DataFrame:
@@ -73,4 +45,4 @@ def read_bronze(
     for folder in appended:
         extra = spark.read.parquet(folder)
         base = base.unionByName(extra.select(*base.columns))
-    return spread_narrow_scan(base, _silver_key(base, dataset))
+    return base

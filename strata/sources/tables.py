@@ -9,6 +9,7 @@ inside that lake's root, so two lakes in one session never read each other's tab
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,21 @@ class Lake:
         loc = self.location(name)
         return loc is not None and _strip_scheme(loc).startswith(_strip_scheme(self.root) + "/")
 
+    def stored_folder(self, name: str) -> str | None:
+        """The newest complete folder written for ``name`` under this lake's root, if any."""
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        top = jvm_path(self.folder(*name.split(".")))
+        files = top.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+        def complete(folder) -> bool:
+            return files.exists(jvm_path(folder, "_SUCCESS"))
+
+        if not files.exists(top):
+            return None
+        found = [s.getPath() for s in files.listStatus(top) if s.getPath().getName().startswith("v-")]
+        versions = sorted(p.toString() for p in found if complete(p))
+        return versions[-1] if versions else top.toString() if complete(top) else None
+
     def register(self, name: str, folder: str) -> bool:
         """Register ``name`` over ``folder`` if absent; re-point a name of another lake.
 
@@ -79,7 +95,8 @@ class Lake:
     def write_version(self, df: DataFrame, name: str, **write_options) -> DataFrame:
         """Write ``df`` to a new version folder, then point ``name`` at it; returns it by name."""
         layer, table = name.split(".")
-        folder = f"{self.folder(layer, table)}/v-{uuid.uuid4().hex[:12]}"
+        # Names sort by the time of writing, so the newest version is found again later.
+        folder = f"{self.folder(layer, table)}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
         writer = df.write.mode("errorifexists")
         for key, value in write_options.items():
             writer = writer.option(key, value)
@@ -89,8 +106,13 @@ class Lake:
         return self.spark.table(name)
 
     def table(self, name: str) -> DataFrame | None:
-        """The table by name when it belongs to this lake, else None."""
-        return self.spark.table(name) if self.has_table(name) else None
+        """The table by name, else None. A table that an earlier process stored is registered."""
+        if not self.has_table(name):
+            folder = self.stored_folder(name)
+            if folder is None:
+                return None
+            self.register(name, folder)
+        return self.spark.table(name)
 
 
 def _strip_scheme(path: str) -> str:

@@ -2,18 +2,16 @@
 
 A streaming aggregation keeps, per key, the least row by arrival (file time, file name, then
 the row's values as text, nulls lowest) in the state store, which the checkpoint keeps across
-restarts. In update mode each micro-batch outputs the keys it saw with their first-arrival row.
-Deliveries arrive in order, so a key is new in this batch exactly when its first arrival is
-later than every row emitted before; ``foreachBatch`` keeps those, writes them under the batch
-id (a replayed batch overwrites its own output) and records the latest arrival emitted. All of
-it runs in the JVM; nothing is collected per key.
+restarts, and beside it the times of the first and the latest micro-batch that had the key. In
+update mode each micro-batch outputs the keys it saw; a key is new exactly when both times are
+equal, however late its delivery lands. ``foreachBatch`` writes new keys under the batch id, so a
+replayed batch overwrites its own output. All of it runs in the JVM; nothing is collected per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +19,11 @@ from strata.streaming.deliveries import run_until_caught_up
 
 FILE_TIME = "_file_time"
 FILE_NAME = "_file_name"
-
-
-def _arrival(prefix: str = ""):
-    return F.struct(F.col(f"{prefix}{FILE_TIME}").alias("t"), F.col(f"{prefix}{FILE_NAME}").alias("n"))
+_NEW = "_first_seen_now"
 
 
 def first_rows_by_key(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Streaming aggregation: per non-null key, its first-arrival row (columns of ``first``)."""
+    """Streaming aggregation: per non-null key, its first-arrival row and whether it is new."""
     others = [c for c in columns if c not in (FILE_TIME, FILE_NAME)]
     order = F.struct(
         F.col(FILE_TIME).alias("_t"),
@@ -39,48 +34,24 @@ def first_rows_by_key(stream: DataFrame, key: str, columns: Sequence[str]) -> Da
     return (
         stream.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(order).alias("first"))
-        .select(F.col("first.row").alias("row"))
-        .select("row.*")
+        .agg(
+            F.min(order).alias("first"),
+            (F.min(F.current_timestamp()) == F.max(F.current_timestamp())).alias(_NEW),
+        )
+        .select("first.row.*", _NEW)
     )
 
 
-def _emitted_up_to(spark: SparkSession, state_dir: str, batch_id: int):
-    try:
-        state = spark.read.parquet(state_dir)
-    except AnalysisException:
-        return None
-    return state.filter(F.col("batch_id") < batch_id).agg(F.max("last")).first()[0]
-
-
 def first_deliveries(
     stream: DataFrame, key: str, columns: Sequence[str], out_folder: str, checkpoint: str,
     name: str = "first_deliveries",
 ) -> None:
     """Run until caught up; each key's first delivery lands once under ``out_folder``."""
-    rows_dir, state_dir = f"{out_folder}/rows", f"{out_folder}/_state"
     firsts = first_rows_by_key(stream, key, columns)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = _emitted_up_to(spark, state_dir, batch_id)
-        if last is None:
-            new = batch
-        else:
-            bound = F.struct(
-                F.lit(last["t"]).cast("timestamp").alias("t"), F.lit(last["n"]).alias("n")
-            )
-            new = batch.filter(_arrival() > bound)
-        new = new.persist()
-        try:
-            new.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
-            newest = new.agg(F.max(_arrival()).alias("last"))
-            newest = newest.select(F.lit(batch_id).cast("long").alias("batch_id"), "last")
-            if last is not None:
-                newest = newest.select("batch_id", F.coalesce("last", bound).alias("last"))
-            newest.write.mode("append").parquet(state_dir)
-        finally:
-            new.unpersist()
+        new = batch.filter(_NEW).drop(_NEW)
+        new.write.mode("overwrite").parquet(f"{out_folder}/rows/batch={batch_id}")
 
     query = (
         firsts.writeStream.queryName(name)

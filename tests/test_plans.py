@@ -43,9 +43,14 @@ def test_no_python_udf_or_cartesian_product(model, name):
 
 
 def test_fact_dedup_limits_each_key_before_the_shuffle(model):
-    plan = _plan(model.fact())
-    assert "WindowGroupLimit" in plan
-    assert "row_number(), 1, Partial" in plan
+    plan = _plan(model.sale_rows(), "simple")
+    below_exchange = plan[plan.index("Exchange hashpartitioning(sale_id") :]
+    assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
+
+
+def test_reports_without_claims_do_not_read_them(model):
+    assert "bronze_warranty" not in _plan(reports.revenue_by_month(model))
+    assert "bronze_warranty" in _plan(reports.claim_rate_by_product(model))
 
 
 def test_filters_and_columns_reach_the_scan(model):

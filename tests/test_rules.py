@@ -24,10 +24,11 @@ def ansi(spark, request):
 def test_lenient_int(spark, ansi):
     values = ["12.7", "12.", " 12 ", "-12.7", "+5", ".5", "-0.5", "2.0", "1e2", "abc", "", "1,299",
               "3000000000", "2147483647", "-2147483648", "2147483648", "$899", "899.00", None,
-              "0000000000000000000000042", "1 2", "\t3"]
+              "0000000000000000000000042", "1 2", "\t3",
+              "12.99999999999", "12\r", "12\n", "-.9", "+."]
     expected = [12, 12, 12, -12, 5, 0, 0, 2, None, None, None, None,
                 None, 2147483647, -2147483648, None, None, 899, None,
-                42, None, None]
+                42, None, None, 12, None, None, 0, None]
     assert _apply(spark, values, rules.lenient_int) == expected
 
 
@@ -40,10 +41,12 @@ def test_day_first_date(spark, ansi):
 def test_lenient_date(spark, ansi):
     values = ["2023-2-1", "2023-02-01 10:00:00", "2023-02-01T10:00", "2023", "2023-7", " 2023-02-01 ",
               "\t2023-02-01\t", "01-02-2023", "2023/02/01", "2023-02-30", "2023-13-01", "unknown", "",
-              None, "12023-01-01", "2023-001-01"]
+              None, "12023-01-01", "2023-001-01",
+              "2023 Q1", "2023-02-01 unknown", "2023-02-01 25:00", "2023-02-01T23:59:59.5Z"]
     expected = [dt.date(2023, 2, 1), dt.date(2023, 2, 1), dt.date(2023, 2, 1), dt.date(2023, 1, 1),
                 dt.date(2023, 7, 1), dt.date(2023, 2, 1), dt.date(2023, 2, 1), None, None, None, None,
-                None, None, None, None, None]
+                None, None, None, None, None,
+                None, None, None, dt.date(2023, 2, 1)]
     assert _apply(spark, values, rules.lenient_date) == expected
 
 
@@ -62,3 +65,14 @@ def test_product_name_split(spark):
 def test_trim_spaces_keeps_tabs_and_no_break_spaces(spark):
     values = ["  a  ", "\ta\t", " a ", " ", None]
     assert _apply(spark, values, rules.trim_spaces) == ["a", "\ta\t", " a ", "", None]
+
+
+def test_utc_date_ignores_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("select timestamp '2024-03-01 00:30:00 UTC' t union all select timestamp '1969-12-31 23:30:00 UTC'")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = {r[0] for r in times.select(rules.utc_date("t")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == {dt.date(2024, 3, 1), dt.date(1969, 12, 31)}
