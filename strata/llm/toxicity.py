@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,18 +71,52 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def _sums(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    return np.bincount(rows, values, minlength=n)
+class _Marks:
+    """Which buckets each text has, kept in blocks of texts so that sums need little memory."""
+
+    def __init__(self, texts: list[np.ndarray], place: np.ndarray):
+        self.blocks, self.buckets = [], int(place.max()) + 1
+        for at in range(0, len(texts), 1000):
+            kept = [place[x] for x in texts[at : at + 1000]]
+            kept = [x[x >= 0] for x in kept]
+            owner = np.repeat(np.arange(len(kept), dtype=np.int32), [len(x) for x in kept])
+            self.blocks.append((len(kept), owner, np.concatenate(kept)))
+
+    def per_text(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of each text's weights."""
+        return np.concatenate([np.bincount(o, weights[c], minlength=n) for n, o, c in self.blocks])
+
+    def per_bucket(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of the texts that have each bucket."""
+        total, at = np.zeros(self.buckets), 0
+        for n, owner, column in self.blocks:
+            total += np.bincount(column, values[at : at + n][owner], minlength=self.buckets)
+            at += n
+        return total
+
+
+def encode(text: str | None, groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> tuple[np.ndarray, np.ndarray | None]:
+    """Buckets of a text, and of its version with other groups named, if it names any."""
+    words = _words(text or "")
+    swapped = swap_identities(words, groups)
+    return features(words), features(swapped) if swapped != words else None
 
 
 def fit(
-    texts: Sequence[str | None],
+    texts: Sequence[str | None], labels: Sequence[int],
+    groups: Sequence[Sequence[str]] = IDENTITY_TERMS, **options,
+) -> ToxicityModel:
+    """Fit on texts at hand; see :func:`fit_encoded`."""
+    return fit_encoded([encode(t, groups) for t in texts], labels, **options)
+
+
+def fit_encoded(
+    rows: list[tuple[np.ndarray, np.ndarray | None]],
     labels: Sequence[int],
     penalty: float = 1.0,
     ridge: float = 1e-3,
     steps: int = 150,
     least_texts: int = 4,
-    groups: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit by gradient steps on the log loss, the swap penalty and a ridge.
 
@@ -93,33 +128,28 @@ def fit(
     model = ToxicityModel(bias=float(np.log(share / (1 - share))))
     if len(set(labels)) < 2:
         return model
-    words = [_words(t or "") for t in texts]
-    own = [features(w) for w in words]
-    swapped = [swap_identities(w, groups) for w in words]
-    pairs = [(i, features(s)) for i, (w, s) in enumerate(zip(words, swapped)) if s != w]
+    pairs = [(own, other) for own, other in rows if other is not None]
     # Only buckets that several texts share can tell anything about another text.
-    used = np.flatnonzero(np.bincount(np.concatenate(own), minlength=_BUCKETS) >= least_texts)
-    names = np.unique(np.concatenate([used, *(f for _, f in pairs)])).astype(np.int64)
-    place = np.full(_BUCKETS, -1)
+    seen = np.zeros(_BUCKETS, np.int32)
+    for own, _ in rows:
+        seen[own] += 1
+    used = seen >= least_texts
+    for _, other in pairs:
+        used[other] = True
+    names = np.flatnonzero(used)
+    place = np.full(_BUCKETS, -1, np.int32)
     place[names] = np.arange(len(names))
 
-    def flat(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        columns = place[np.concatenate(lists)] if lists else np.zeros(0, np.int64)
-        rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-        return rows[columns >= 0], columns[columns >= 0]
-
-    rows, columns = flat(own)
-    rows_a, columns_a = flat([own[i] for i, _ in pairs])
-    rows_b, columns_b = flat([f for _, f in pairs])
+    marks = _Marks([own for own, _ in rows], place)
+    sides = [_Marks([pair[i] for pair in pairs], place) for i in (0, 1)] if pairs else []
     w, bias, m, v = np.zeros(len(names)), model.bias, np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(bias + _sums(w[columns], rows, len(y)), -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(bias + marks.per_text(w), -30, 30)))
         error = (p - y) / len(y)
-        gradient = _sums(error[rows], columns, len(w)) + ridge * w
-        if pairs:
-            gap = _sums(w[columns_a], rows_a, len(pairs)) - _sums(w[columns_b], rows_b, len(pairs))
-            gap *= 2 * penalty / len(pairs)
-            gradient += _sums(gap[rows_a], columns_a, len(w)) - _sums(gap[rows_b], columns_b, len(w))
+        gradient = marks.per_bucket(error) + ridge * w
+        if sides:
+            gap = (sides[0].per_text(w) - sides[1].per_text(w)) * 2 * penalty / len(pairs)
+            gradient += sides[0].per_bucket(gap) - sides[1].per_bucket(gap)
         whole = np.append(gradient, error.sum())
         m = 0.9 * m + 0.1 * whole
         v = 0.99 * v + 0.01 * whole**2
@@ -130,6 +160,15 @@ def fit(
     return model
 
 
+def _encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [encode(t.as_py()) for t in batch.column(1)]
+        blobs = [[None if x is None else x.tobytes() for x in column] for column in zip(*found)] or [[], []]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array(b, pa.binary()) for b in blobs)], names=["label", "own", "other"]
+        )
+
+
 def fit_labelled(
     docs: DataFrame,
     labels: DataFrame,
@@ -141,7 +180,8 @@ def fit_labelled(
 ) -> ToxicityModel:
     """Fit on labelled rows of ``docs``: all of them, or about ``sample_rows`` drawn by hash.
 
-    Labels of null ids and null labels are left out; so are ids without a text row.
+    Texts are encoded where they lie; only the buckets of the sample come to the driver. Labels of
+    null ids and null labels are left out; so are ids without a text row.
     """
     marked = labels.select(
         F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")
@@ -149,10 +189,15 @@ def fit_labelled(
     rate = sample_rows / max(1, marked.count())
     if rate < 1:
         marked = marked.filter(hashed_uniform(5, F.col("id")) < rate)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     # The sample of ids is bounded by sample_rows, so it can be sent to every task.
-    rows = texts.join(F.broadcast(marked), "id").select("text", "label").toPandas()
-    return fit(list(rows["text"]), [int(x) for x in rows["label"]], **options)
+    drawn = texts.join(F.broadcast(marked), "id").select("label", "text")
+    table = drawn.mapInArrow(_encode_rows, "label int, own binary, other binary").toArrow()
+    rows = [
+        tuple(None if x.as_buffer() is None else np.frombuffer(x.as_buffer(), np.int32) for x in pair)
+        for pair in zip(table["own"], table["other"])
+    ]
+    return fit_encoded(rows, table["label"].to_pylist(), **options)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
