@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 SHINGLE_BYTES = 8  # fixed: a shingle is one 64-bit number, so sets compare without collisions
 BANDS = 12
 BAND_ROWS = 5
+# Lines that a task remembers, so as to hand on fewer repeats, before it starts anew.
+REMEMBERED_LINES = 300_000
 
 _EMPTY = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -47,19 +49,23 @@ def line_key(line: bytes) -> int:
 
 def shingles(text: bytes) -> np.ndarray:
     """The value of the eight bytes that start at each place of ``text``."""
-    values, width = np.frombuffer(text, np.uint8).astype(np.uint64), 1
-    while width < SHINGLE_BYTES:
-        values = (values[:-width] << np.uint64(8 * width)) | values[width:]
-        width *= 2
-    return values
+    return np.ndarray((len(text) - SHINGLE_BYTES + 1,), np.uint64, text, strides=(1,)).copy()
+
+
+def _distinct(text: bytes) -> np.ndarray:
+    values = shingles(text)
+    values.sort()
+    return values[np.append(True, values[1:] != values[:-1])]
 
 
 def jaccard(a: bytes, b: bytes) -> float:
     """Exact similarity of the shingle sets of two normal lines."""
     if min(len(a), len(b)) < SHINGLE_BYTES:
         return float(a == b)
-    x, y = np.unique(shingles(a)), np.unique(shingles(b))
-    shared = len(np.intersect1d(x, y, assume_unique=True))
+    x, y = _distinct(a), _distinct(b)
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
     return shared / (len(x) + len(y) - shared)
 
 
@@ -78,7 +84,7 @@ def band_hashes(lines: list[bytes]) -> np.ndarray:
     values, owner = values[inside], owner[inside]
     mixed = (values ^ (values >> np.uint64(29))) * _MIX
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
-    place = ((mixed >> np.uint64(40)) % np.uint64(places)).astype(np.int64)
+    place = ((mixed >> np.uint64(44)) * np.uint64(places) >> np.uint64(20)).astype(np.int64)
     signature = np.full(len(lines) * places, _EMPTY)
     np.minimum.at(signature, owner * places + place, mixed & np.uint64(2**40 - 1))
     signature = signature.reshape(-1, places)
@@ -122,35 +128,45 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _longs(*(list(c) for c in zip(*found)) if found else ([],) * 4, names=["row", "doc", "line", "key"])
 
 
+def _new_lines(batches: Iterator[pa.RecordBatch], shortest: int = 1) -> Iterator[dict[int, bytes]]:
+    """Lines by key, a few documents at a time, without most of those that came before."""
+    known: set[int] = set()
+    for batch in _slices(batches, 50):
+        lines = {line_key(line): line for *_, line in _each_line(batch) if len(line) >= shortest}
+        new = {key: line for key, line in lines.items() if key not in known}
+        if len(known) > REMEMBERED_LINES:
+            known.clear()
+        known.update(new)
+        yield new
+
+
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
-        lines = list({line for *_, line in _each_line(batch) if len(line) >= SHINGLE_BYTES})
-        if lines:
-            keys = np.repeat(np.array([line_key(x) for x in lines], np.int64), BANDS)
+    for new in _new_lines(batches, SHINGLE_BYTES):
+        if new:
+            lines, keys = list(new.values()), np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(band_hashes(lines).ravel().view(np.int64)), pa.array(keys)], names=["bucket", "key"]
             )
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
-        lines = list({line for *_, line in _each_line(batch)})
+    for new in _new_lines(batches):
         yield pa.RecordBatch.from_arrays(
-            [pa.array([line_key(x) for x in lines], pa.int64()), pa.array(lines, pa.binary())],
-            names=["key", "line"],
+            [pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.binary())], names=["key", "line"]
         )
 
 
 def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) of keys of distinct lines that are alike; ``texts`` is (row, doc, text)."""
-    buckets = texts.mapInArrow(_buckets, "bucket long, key long").distinct()
+    # Repeated rows lie next to each other in a bucket, where the filter below drops them.
+    buckets = texts.mapInArrow(_buckets, "bucket long, key long")
     company = Window.partitionBy("bucket").orderBy("key")
     near = buckets.select(
         F.col("key").alias("b"), F.lag("key").over(company).alias("before"),
         F.first("key").over(company).alias("first"),
     )
     pairs = (
-        near.filter(F.col("before").isNotNull())
+        near.filter("before <> b")
         .select("b", F.explode(F.array_distinct(F.array("before", "first"))).alias("a"))
         .distinct().checkpoint()
     )
