@@ -8,66 +8,58 @@ share a bucket (``length``), from which a trainer draws whole batches.
 
 from __future__ import annotations
 
-import os
+import re
+from base64 import b64decode
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 MAX_LENGTH = 1024
 END_ID = 0
-# Token ids of this many distinct words are remembered by each worker before it starts anew.
-REMEMBERED_WORDS = 400_000
+# How the vocabulary's authors split text into words before merging bytes.
+SPLIT_PATTERN = (
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+)
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# A run of white space, less its last character if a word follows, which may belong to that word.
+_LONG_GAP = re.compile(rf"{_SPACE}{{1000,}}(?:\Z|(?={_SPACE}))")
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, input_ids array<int>"
 
 
-class WordTokenizer:
-    """Encodes whole texts, asking the tokenizer for each distinct word once.
+class ByteTokenizer:
+    """Encodes texts by a file of byte-level BPE ranks; names of control tokens are plain text."""
 
-    Byte-level BPE with the usual split pattern never joins a word with the space after it, so
-    text can be cut before every single space. Runs of spaces are split by the pattern itself
-    and such texts are encoded whole.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __init__(self, ranks_file: str):
+        with open(ranks_file, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
+        self._encode = Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
 
     def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        if "  " in text:
-            return np.array(self._encode([text])[0], np.int32)
-        words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for w in words if w not in known})
-        if new:
-            known.update(zip(new, self._encode(new)))
         ids: list[int] = []
-        for w in words:
-            ids += known[w]
+        at = 0
+        # The pattern recurses over white space, so very long runs of it are encoded by themselves.
+        for gap in _LONG_GAP.finditer(text):
+            ids += self._encode(text[at : gap.start()])
+            ids += self._encode(gap.group())
+            at = gap.end()
+        ids += self._encode(text[at:] if at else text)
         return np.array(ids, np.int32)
 
 
-_TOKENIZERS: dict[str, WordTokenizer] = {}
+_TOKENIZERS: dict[str, ByteTokenizer] = {}
 
 
-def tokenizer_of(path: str) -> WordTokenizer:
+def tokenizer_of(path: str) -> ByteTokenizer:
     """This worker's tokenizer for a file."""
     if path not in _TOKENIZERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _TOKENIZERS[path] = WordTokenizer(path)
+        _TOKENIZERS[path] = ByteTokenizer(path)
     return _TOKENIZERS[path]
 
 
@@ -80,7 +72,7 @@ def binary_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer_file: str,
+    ranks_file: str,
     id_column: str = "doc_id",
     text_column: str = "text",
     max_length: int = MAX_LENGTH,
@@ -92,12 +84,14 @@ def pack_documents(
     id, ``offset`` is the piece's place in its sequence and always 0. ``max_length`` must be a
     power of two. An empty or null text is one piece that holds the end id alone. Rows with a
     null or repeated doc_id are packed like any others; an empty table gives no rows.
+    ``ranks_file`` holds a byte-level BPE vocabulary, a base64 token and its id to a line, and lies
+    under the same path on every executor.
     """
     if max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_of(tokenizer_file)
+        tokenizer = tokenizer_of(ranks_file)
         for batch in batches:
             # A few hundred documents at a time, so that memory follows one group of texts.
             for at in range(0, batch.num_rows, 256):

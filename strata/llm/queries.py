@@ -41,7 +41,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document in sequences of at most 1,024 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     @F.pandas_udf("long")
     def crc_of_ids(ids: pd.Series) -> pd.Series:

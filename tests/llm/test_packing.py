@@ -3,25 +3,32 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from strata.llm import packing
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+# The same vocabulary in the format of another library.
+EXPECTED = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+EXPECTED.encode_special_tokens = True
 
 
 def whole(text):
-    tokenizer = packing.tokenizer_of(TOKENIZER).tokenizer
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return EXPECTED.encode(text, add_special_tokens=False).ids
 
 
-def test_word_by_word_encoding_equals_encoding_the_whole_text():
+def test_ids_equal_those_of_another_library():
     rng = random.Random(3)
-    bits = ["a", "Be", "'s", "'", " ", " ", "  ", "\n", "\t", "\r\n", "1", "22", "é", " ", "　", "...", "<|endoftext|>", "\0", "日本"]
-    tokenizer = packing.WordTokenizer(TOKENIZER)
+    bits = ["a", "Be", "'s", "'", " ", " ", "  ", "\n", "\t", "\r\n", "1", "22", "é", " ", "　", "...", "<|endoftext|>", "\0", "日本", "\x1c", "\x85"]
+    tokenizer = packing.ByteTokenizer(TOKENIZER)
     for _ in range(3000):
         text = "".join(rng.choices(bits, k=rng.randint(0, 12)))
         assert tokenizer.encode(text).tolist() == whole(text), repr(text)
+    for gap in (" " * 1001, "\n" * 1500, " \u3000" * 700, " " * 999, " " * 1000):
+        for text in (gap, f"a{gap}", f"{gap}b", f"a{gap}b\n{gap}.{gap}"):
+            assert tokenizer.encode(text).tolist() == whole(text), repr(text)
+    assert len(tokenizer.encode("x" + " " * 2_000_000 + "y")) > 2
 
 
 def test_every_id_lies_in_one_power_of_two_piece(spark):
