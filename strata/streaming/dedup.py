@@ -20,6 +20,7 @@ from strata.streaming.deliveries import run_until_caught_up
 FILE_TIME = "_file_time"
 FILE_NAME = "_file_name"
 _NEW = "_first_seen_now"
+_BATCH_TIME = "_batch_time"
 
 
 def first_rows_by_key(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -33,10 +34,11 @@ def first_rows_by_key(stream: DataFrame, key: str, columns: Sequence[str]) -> Da
     )
     return (
         stream.filter(F.col(key).isNotNull())
+        .withColumn(_BATCH_TIME, F.current_timestamp())
         .groupBy(key)
         .agg(
             F.min(order).alias("first"),
-            (F.min(F.current_timestamp()) == F.max(F.current_timestamp())).alias(_NEW),
+            (F.min(_BATCH_TIME) == F.max(_BATCH_TIME)).alias(_NEW),
         )
         .select("first.row.*", _NEW)
     )
