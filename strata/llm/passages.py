@@ -37,10 +37,7 @@ _NO_ID = -(1 << 63)  # stands for a null id, which counts as smaller than all ot
 
 def _anchor_hashes(text: np.ndarray) -> np.ndarray:
     """A hash of the ``ANCHOR_BYTES`` bytes from each place."""
-    words, width = text.astype(np.uint64), 1
-    while width < 8:
-        words = (words[:-width] << np.uint64(8 * width)) | words[width:]
-        width *= 2
+    words = np.ndarray((len(text) - 7,), np.uint64, text, strides=(1,)).copy()
     n = len(text) - ANCHOR_BYTES + 1
     out = np.zeros(n, np.uint64)
     for offset in (0, 8, 16, ANCHOR_BYTES - 8):
