@@ -26,7 +26,9 @@ from strata.llm.components import connected_components
 from strata.session import ensure_checkpoint_dir
 
 SIMILARITY = 0.8
-SHINGLE_BYTES = 8  # fixed: a shingle is one 64-bit number, so sets compare without collisions
+# Characters in a shingle. Longer ones tell short lines with one edit apart; with shorter ones all
+# long lines of a language are alike.
+SHINGLE = 4
 BANDS = 12
 BAND_ROWS = 5
 # Lines that a task remembers, so as to hand on fewer repeats, before it starts anew.
@@ -47,22 +49,38 @@ def line_key(line: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _points(text: bytes) -> np.ndarray:
+    """The characters of ``text`` as numbers; bytes that are not UTF-8 count as one each."""
+    wide = text.decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass")
+    return np.frombuffer(wide, np.uint32).astype(np.uint64)
+
+
+def _runs(points: np.ndarray) -> np.ndarray:
+    """One 64-bit number for the ``SHINGLE`` characters that start at each place."""
+    n = max(0, len(points) - SHINGLE + 1)
+    values = points[:n].copy()
+    for i in range(1, SHINGLE):
+        values *= _MIX
+        values += points[i : n + i]
+    return values
+
+
 def shingles(text: bytes) -> np.ndarray:
-    """The value of the eight bytes that start at each place of ``text``."""
-    return np.ndarray((len(text) - SHINGLE_BYTES + 1,), np.uint64, text, strides=(1,)).copy()
+    """The numbers of all runs of ``SHINGLE`` characters in ``text``."""
+    return _runs(_points(text))
 
 
 def _distinct(text: bytes) -> np.ndarray:
     values = shingles(text)
     values.sort()
-    return values[np.append(True, values[1:] != values[:-1])]
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def jaccard(a: bytes, b: bytes) -> float:
     """Exact similarity of the shingle sets of two normal lines."""
-    if min(len(a), len(b)) < SHINGLE_BYTES:
-        return float(a == b)
     x, y = _distinct(a), _distinct(b)
+    if not (len(x) and len(y)):
+        return float(a == b)
     both = np.concatenate([x, y])
     both.sort()
     shared = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -76,11 +94,11 @@ def band_hashes(lines: list[bytes]) -> np.ndarray:
     over the next filled one to its right, marked by the distance.
     """
     places = BANDS * BAND_ROWS
-    values = shingles(b"".join(lines))
-    lengths = np.array([len(x) for x in lines])
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    owner = np.repeat(np.arange(len(lines)), lengths)[: len(values)]
-    inside = np.arange(len(values)) <= (starts + lengths - SHINGLE_BYTES)[owner]
+    points = _points(b"\n".join(lines))
+    values = _runs(points)
+    ends = np.append(np.flatnonzero(points == ord("\n")), len(points))
+    owner = np.repeat(np.arange(len(lines)), np.diff(ends, prepend=-1))[: len(values)]
+    inside = np.arange(len(values)) + SHINGLE <= ends[owner]
     values, owner = values[inside], owner[inside]
     mixed = (values ^ (values >> np.uint64(29))) * _MIX
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
@@ -128,11 +146,11 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _longs(*(list(c) for c in zip(*found)) if found else ([],) * 4, names=["row", "doc", "line", "key"])
 
 
-def _new_lines(batches: Iterator[pa.RecordBatch], shortest: int = 1) -> Iterator[dict[int, bytes]]:
+def _new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, bytes]]:
     """Lines by key, a few documents at a time, without most of those that came before."""
     known: set[int] = set()
     for batch in _slices(batches, 50):
-        lines = {line_key(line): line for *_, line in _each_line(batch) if len(line) >= shortest}
+        lines = {line_key(line): line for *_, line in _each_line(batch)}
         new = {key: line for key, line in lines.items() if key not in known}
         if len(known) > REMEMBERED_LINES:
             known.clear()
@@ -141,7 +159,8 @@ def _new_lines(batches: Iterator[pa.RecordBatch], shortest: int = 1) -> Iterator
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for new in _new_lines(batches, SHINGLE_BYTES):
+    for new in _new_lines(batches):
+        new = {k: x for k, x in new.items() if len(x.decode("utf-8", "surrogateescape")) >= SHINGLE}
         if new:
             lines, keys = list(new.values()), np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
             yield pa.RecordBatch.from_arrays(

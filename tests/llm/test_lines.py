@@ -66,6 +66,18 @@ def test_estimated_signatures_find_lines_at_the_limit():
     assert total > 50 and met / total > 0.97
 
 
+def test_short_lines_with_one_edit_are_near_copies(spark):
+    pairs = [
+        ("annual report of the company, page 17 of 240, all rights reserved",
+         "annual report of the company, page 18 of 240, all rights reserved"),
+        ("годовой отчёт компании, страница 17 из 240, все права защищены",
+         "годовой отчёт компании, страница 18 из 240, все права защищены"),
+    ]
+    docs = documents(spark, [line for pair in pairs for line in pair] + ["é", "è", "éé"]).coalesce(1)
+    rows = {r.doc_id: r.removed_lines for r in lines.dedup_lines(docs).collect()}
+    assert rows == {0: [], 1: [0], 2: [], 3: [0], 4: [], 5: [], 6: []}
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     line = sentence(1, 20)
     docs = documents(spark, [line]).unionAll(documents(spark, [line, f"{line}\nmore of it"]))
