@@ -6,9 +6,10 @@ there decides whether they link; and of every connected group of lines one occur
 first by document and line.
 
 Exact copies are one line from the start, so a line that fills a third of the corpus costs no
-more than any other. Within a bucket a line is compared with the bucket's first and with the one
-before it, never with all others; as a line falls into several buckets with differing company,
-groups still hold together.
+more than any other. Within a bucket a line is first compared with the bucket's first and with the
+one before it, which ties most groups together. Then every pair of a bucket that is still apart is
+looked at: small bitmaps of the shingle sets rule out nearly all that are not alike, and the others
+are compared exactly. So a group is found however many other lines share its buckets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.bitmaps import maybe_in
@@ -33,6 +34,8 @@ BANDS = 12
 BAND_ROWS = 5
 # Lines that a task remembers, so as to hand on fewer repeats, before it starts anew.
 REMEMBERED_LINES = 300_000
+# Lines of one bucket that a task compares with all others of it.
+SHARE_LINES = 500
 
 _EMPTY = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -175,21 +178,37 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) of keys of distinct lines that are alike; ``texts`` is (row, doc, text)."""
-    # Repeated rows lie next to each other in a bucket, where the filter below drops them.
-    buckets = texts.mapInArrow(_buckets, "bucket long, key long")
-    company = Window.partitionBy("bucket").orderBy("key")
-    near = buckets.select(
-        F.col("key").alias("b"), F.lag("key").over(company).alias("before"),
-        F.first("key").over(company).alias("first"),
-    )
-    pairs = (
-        near.filter("before <> b")
-        .select("b", F.explode(F.array_distinct(F.array("before", "first"))).alias("a"))
-        .distinct().checkpoint()
-    )
-    # Only lines that met another one are needed in full.
+def set_bits(line: bytes) -> tuple[int, np.ndarray]:
+    """Size of a line's shingle set, and 256 bits: each shingle turns one of them over.
+
+    The bits of two lines differ in no more places than their sets have shingles of their own.
+    """
+    values = _distinct(line)
+    places = ((values ^ (values >> np.uint64(31))) * _MIX >> np.uint64(56)).astype(np.int64)
+    odd = (np.bincount(places, minlength=256) & 1).astype(np.uint8)
+    return len(values), np.packbits(odd).view(np.int64)
+
+
+def _line_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for new in _new_lines(batches):
+        found = [set_bits(line) for line in new.values()]
+        bits = np.array([b for _, b in found], np.int64).reshape(-1, 4)
+        yield _longs(
+            list(new), [n for n, _ in found], *bits.T.tolist(), names=["key", "size", "w0", "w1", "w2", "w3"]
+        )
+
+
+def _may_be_alike(x: str, y: str, similarity: float) -> Column:
+    """False only for two rows of sizes and bits whose lines are less alike than this."""
+    differing = sum(F.bit_count(F.col(f"{x}.w{i}").bitwiseXOR(F.col(f"{y}.w{i}"))) for i in range(4))
+    # Sets of this similarity have at most so many shingles that only one of them holds.
+    most = (F.col(f"{x}.size") + F.col(f"{y}.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return (F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= most) & (differing <= most)
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose lines have at least this similarity."""
+    pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key"))
     lines = texts.mapInArrow(_line_texts, "key long, line binary")
     lines = lines.filter(maybe_in(wanted, "key")(F.col("key"))).dropDuplicates(["key"])
@@ -205,6 +224,60 @@ def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return full.select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long")
 
 
+def _pairs_apart(met: DataFrame, groups: DataFrame, bits: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of lines that share a bucket, belong to different groups and may be alike."""
+    owned = met.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
+        "bucket", "key", F.coalesce("component", "key").alias("of")
+    )
+    mixed = (
+        owned.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.count(F.lit(1)).alias("n"))
+        .filter("low <> high").select("bucket", F.ceil(F.col("n") / SHARE_LINES).alias("shares"))
+    )
+    rows = owned.join(mixed, "bucket").join(bits, "key").checkpoint()
+    # A large bucket is dealt over many tasks: each has a share of its lines and meets all of them.
+    left = rows.withColumn("share", F.pmod(F.xxhash64("key"), "shares")).drop("shares")
+    right = rows.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
+    x, y = left.alias("x"), right.alias("y")
+    return (
+        x.join(
+            y,
+            (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.share") == F.col("y.share"))
+            & (F.col("x.key") < F.col("y.key")) & (F.col("x.of") != F.col("y.of"))
+            & _may_be_alike("x", "y", similarity),
+        )
+        .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    )
+
+
+def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) of keys of distinct lines that tie all groups of lines that are alike;
+    ``texts`` is (row, doc, text)."""
+    buckets = texts.mapInArrow(_buckets, "bucket long, key long")
+    company = Window.partitionBy("bucket").orderBy("key")
+    met = (
+        buckets.select(
+            "bucket", "key", F.lag("key").over(company).alias("before"), F.first("key").over(company).alias("first"),
+            F.max("key").over(Window.partitionBy("bucket")).alias("last"),
+        )
+        # Repeated rows lie next to each other in a bucket.
+        .filter("first <> last and (before is null or before <> key)").drop("last").checkpoint()
+    )
+    pairs = (
+        met.filter("before is not null")
+        .select(F.col("key").alias("b"), F.explode(F.array_distinct(F.array("before", "first"))).alias("a"))
+        .distinct()
+    )
+    bits = texts.mapInArrow(_line_bits, "key long, size long, w0 long, w1 long, w2 long, w3 long")
+    bits = bits.dropDuplicates(["key"]).checkpoint()
+    near = (
+        pairs.join(bits.alias("x"), F.col("a") == F.col("x.key")).join(bits.alias("y"), F.col("b") == F.col("y.key"))
+        .filter(_may_be_alike("x", "y", similarity)).select("a", "b")
+    )
+    groups = connected_components(_alike(near, texts, similarity))
+    apart = _pairs_apart(met.select("bucket", "key"), groups, bits, similarity)
+    return groups.toDF("a", "b").union(_alike(apart, texts, similarity))
+
+
 def dedup_lines(
     docs: DataFrame,
     id_column: str = "doc_id",

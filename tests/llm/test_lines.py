@@ -66,6 +66,20 @@ def test_estimated_signatures_find_lines_at_the_limit():
     assert total > 50 and met / total > 0.97
 
 
+def test_near_copies_are_found_among_hundreds_of_lines_of_one_template(spark, tmp_path):
+    rng = random.Random(3)
+    frame = sentence(5, 40)
+    # Lines with one word of their own are alike; those with nine are like no other.
+    texts = [
+        " ".join([frame, *("".join(rng.choices("bcdfghjkmp", k=6)) for _ in range(1 if i % 80 == 7 else 9))])
+        for i in range(400)
+    ]
+    path = str(tmp_path / "docs")
+    documents(spark, texts).write.parquet(path)
+    out = {r.doc_id: r.removed_lines for r in lines.dedup_lines(spark.read.parquet(path)).collect()}
+    assert out == {i: [0] if i % 80 == 7 and i > 7 else [] for i in range(400)}
+
+
 def test_short_lines_with_one_edit_are_near_copies(spark):
     pairs = [
         ("annual report of the company, page 17 of 240, all rights reserved",
