@@ -3,8 +3,8 @@
 The counts of all words come from every training text. The most frequent words are tokens of a
 gated recurrent network; all others share classes by their last letters, and within a class a
 word's probability follows from its count, with one place left for words never seen. The network
-learns from a fixed share of the training texts, in tasks that start from common weights and
-whose results are averaged; then every text is scored from its first word to its end in one state.
+learns from all training texts, in tasks that start from common weights and whose results are
+averaged; then every text is scored from its first word to its end in one state.
 """
 
 from __future__ import annotations
@@ -29,10 +29,7 @@ END = 0  # the token after each text
 SHAPE = recurrent.Shape(words=1024, words_per_class=32, rare_classes=64)
 # Words whose counts are sent to every task; those of the others are joined.
 KNOWN_WORDS = 65_536
-# The network learns from this share of the training texts, or from LEAST_TOKENS if that is more,
-# TASK_TOKENS to a task.
-TRAINED_SHARE = 0.05
-LEAST_TOKENS = 1_500_000
+# Tokens that one task learns from.
 TASK_TOKENS = 1_000_000
 _SLICE = 500
 
@@ -111,10 +108,9 @@ def build_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
 
 
 def train_network(texts: DataFrame, vocabulary: Vocabulary) -> recurrent.Weights:
-    """Weights learnt from a share of ``texts`` (columns ``id`` and ``text``)."""
+    """Weights learnt from all ``texts`` (columns ``id`` and ``text``)."""
     spark = texts.sparkSession
-    share = min(1.0, max(TRAINED_SHARE, LEAST_TOKENS / max(1, vocabulary.tokens)))
-    tasks = max(1, round(vocabulary.tokens * share / TASK_TOKENS))
+    tasks = max(1, round(vocabulary.tokens / TASK_TOKENS))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,9 +123,8 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> recurrent.Weights
                     names=["task", "tokens"],
                 )
 
-    drawn = texts.filter(hashed_uniform(11, F.col("id")) < share)
     task = F.floor(hashed_uniform(12, F.col("id")) * tasks).alias("task")
-    pool = drawn.select(task, "text").mapInArrow(encode, "task long, tokens binary").checkpoint()
+    pool = texts.select(task, "text").mapInArrow(encode, "task long, tokens binary").checkpoint()
 
     def learn(weights: recurrent.Weights, rate: float, part: Column) -> recurrent.Weights:
         start = spark.sparkContext.broadcast(weights)

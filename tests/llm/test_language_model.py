@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from math import log10
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import recurrent
-from strata.llm.language_model import score_texts
+from strata.llm.language_model import SHAPE, build_vocabulary, count_words, score_texts, train_network
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
 
@@ -68,6 +69,14 @@ def test_base_scores_are_exact_and_the_network_beats_them(spark):
     assert sum(better) / len(better) > 0.95
 
 
+def test_network_learns_from_every_text_of_a_large_corpus(spark):
+    texts = documents(spark, [f"word{i} " * 200 for i in range(200)]).selectExpr("doc_id as id", "cast(text as binary) as text")
+    vocabulary = replace(build_vocabulary(count_words(texts), 200), tokens=40_000_000)
+    start = recurrent.new_weights(SHAPE, np.ones(SHAPE.word_classes + SHAPE.rare_classes))
+    moved = (train_network(texts, vocabulary)["input"] != start["input"]).any(axis=1)
+    assert moved[1:201].all()
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0
     rows = score_texts(documents(spark, ["a b", None]), F.lit(False)).collect()
