@@ -9,7 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_model, lines, mixing, packing, passages, repetition, simhash, toxicity
+from strata.llm import (
+    language_model, lines, mixing, packing, passages, repetition, simhash, token_counts, toxicity,
+)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +95,14 @@ def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(passages.without_repeats(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
     )
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over a budget of 1,024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = F.coalesce("text", F.lit(""))
+    tokens = token_counts.tokens_in(token_counts.prefix_tokens(text, tokenizer)).cast("long")
+    found = _documents(spark, root).select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), tokens.alias("n_tokens")
+    )
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
