@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    language_model, lines, mixing, packing, passages, repetition, simhash, token_counts, toxicity,
+    alignment, language_model, lines, mixing, packing, passages, repetition, simhash, token_counts, toxicity,
 )
+from strata.session import new_lake_root
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +107,19 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), tokens.alias("n_tokens")
     )
     return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(
+        _documents(spark, root),
+        os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = f"{new_lake_root(spark)}/aligned"
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(stored)
+    return alignment.rate_links(spark.read.parquet(stored)).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+        "n_best", "count_sum", "groups_sha256",
+    )

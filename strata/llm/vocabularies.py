@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import re
+from base64 import b64decode
 
 from sentencepiece import SentencePieceProcessor
 
@@ -15,19 +15,15 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-# str.translate() tables: bytes read as Latin-1 to a byte-level vocabulary's letters, and back.
+# A str.translate() table from bytes, read as Latin-1, to the letters of byte-level vocabularies.
 TO_LETTERS = _byte_letters()
-FROM_LETTERS = {ord(letter): byte for byte, letter in TO_LETTERS.items()}
 
 
-def byte_level_tokens(tokenizer_file: str) -> list[bytes]:
-    """Bytes by id of a byte-level BPE vocabulary in the JSON format; ids not in use are empty."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        ids = json.load(file)["model"]["vocab"]
-    tokens = [b""] * (max(ids.values()) + 1)
-    for entry, i in ids.items():
-        tokens[i] = entry.translate(FROM_LETTERS).encode("latin-1")
-    return tokens
+def ranked_tokens(ranks_file: str) -> list[bytes]:
+    """Bytes by id of a vocabulary stored as ranks, a base64 token and its id to a line."""
+    with open(ranks_file, "rb") as lines:
+        ranks = {int(rank): b64decode(token) for token, rank in map(bytes.split, lines)}
+    return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
 
 
 def piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
