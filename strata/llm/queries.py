@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    alignment, language_model, lines, mixing, packing, passages, repetition, simhash, token_counts, toxicity,
+    alignment, language_model, lines, mixing, packing, passages, repetition, search, simhash, token_counts,
+    toxicity,
 )
 from strata.session import new_lake_root
 
@@ -123,3 +124,9 @@ def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
         "n_best", "count_sum", "groups_sha256",
     )
+
+
+def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to every benchmark item, which may quote it."""
+    items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    return search.rank_documents(_documents(spark, root), items)
