@@ -20,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -30,8 +30,8 @@ from strata.llm.vocabularies import piece_tokens, ranked_tokens
 # A link is the first tokenizer's id times this, plus the second one's.
 LINK_BASE = 1 << 32
 
-# Bytes of text aligned together, some 200 MB of memory.
-_SHARE_BYTES = 2_000_000
+# Bytes of text aligned together, some 50 MB of memory.
+_SHARE_BYTES = 400_000
 
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 
@@ -163,10 +163,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     linked tokens ends with the other, so there are fewer links than bytes in both vocabularies.
     """
     counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count(F.lit(1)).alias("n"))
-    of_b = counts.groupBy((F.col("link") % LINK_BASE).alias("b")).agg(F.max("n").alias("most"))
-    return counts.join(of_b, F.col("link") % LINK_BASE == F.col("b")).select(
-        "link", "n", (F.col("n") == F.col("most")).alias("is_best")
-    )
+    most = F.max("n").over(Window.partitionBy(F.col("link") % LINK_BASE))
+    return counts.withColumn("is_best", F.col("n") == most)
 
 
 def rate_links(aligned: DataFrame) -> DataFrame:
