@@ -66,18 +66,18 @@ def rule_failures(rules: Mapping[str, str]):
 
 def expect_or_drop(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Keep rows for which every named SQL rule is true; a rule that yields null fails."""
-    keep = F.lit(True)
     for predicate in rules.values():
-        keep = keep & F.coalesce(F.expr(predicate), F.lit(False))
-    return df.filter(keep)
+        df = df.filter(F.expr(predicate))
+    return df
 
 
 def split_by_rules(df: DataFrame, rules: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-    """(passing rows unchanged, failing rows with the names of the rules they failed)."""
-    flagged = df.withColumn(FAILED_RULES, rule_failures(rules))
-    passed = flagged.filter(F.size(FAILED_RULES) == 0).drop(FAILED_RULES)
-    failed = flagged.filter(F.size(FAILED_RULES) > 0)
-    return passed, failed
+    """(passing rows unchanged, failing rows with the names of the rules they failed).
+
+    The passing side filters by the rules themselves, so that they reach the scan.
+    """
+    failed = df.withColumn(FAILED_RULES, rule_failures(rules)).filter(F.size(FAILED_RULES) > 0)
+    return expect_or_drop(df, rules), failed
 
 
 def not_null_rules(*keys: str) -> dict[str, str]:

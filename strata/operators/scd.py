@@ -24,12 +24,12 @@ def type1_order(
     sequence: Sequence[Column] = (),
     tie_break_text: Sequence[str] = (),
 ) -> list[Column]:
-    """Ranking of a type 1 merge: sequence, arrival, incoming before stored, then row text."""
+    """Ranking of a type 1 merge: sequence, arrival, row text, then incoming before stored."""
     order = [c.desc_nulls_last() for c in sequence]
     order += [F.col(FILE_TIME).desc_nulls_last(), F.col(FILE_NAME).desc_nulls_last()]
+    order += [F.col(c).cast("string").desc_nulls_last() for c in tie_break_text]
     if INCOMING in df.columns:
         order.append(F.col(INCOMING).desc())
-    order += [F.col(c).cast("string").desc_nulls_last() for c in tie_break_text]
     return order
 
 

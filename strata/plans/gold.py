@@ -182,19 +182,25 @@ def fact_rows(
     ``latest_claim_per_sale(warranty_dim)`` when many deliveries join the same claims.
     Without ``with_claims`` there is no ``claim_id``, and claims are not read at all.
     """
-    sales = latest_sale_rows(silver_sales)
-    if with_claims:
-        if claims is None:
-            claims = latest_claim_per_sale(warranty_dim)
+    if with_claims and claims is None:
+        claims = latest_claim_per_sale(warranty_dim)
+    rows = state_sales(latest_sale_rows(silver_sales), products_dim, claims if with_claims else None)
+    return rows.drop("product_id")
+
+
+def state_sales(sales: DataFrame, products_dim: DataFrame, claims: DataFrame | None) -> DataFrame:
+    """Fact rows, with their product_id and arrival columns, of sales that have one row each."""
+    if claims is not None:
         sales = sales.join(claims, "sale_id", "left")
     products = products_dim.select("product_id", "product_key", "category_id", "price")
     joined = sales.join(products, "product_id", "left")
     return joined.select(
         "sale_id",
+        "product_id",
         "product_key",
         "store_id",
         "category_id",
-        *(["claim_id"] if with_claims else []),
+        *(["claim_id"] if claims is not None else []),
         "sale_date",
         "price",
         "quantity",

@@ -22,7 +22,14 @@ from strata.operators.quality import (
 )
 from strata.plans import gold
 from strata.plans.silver import build_silver
-from strata.sources.bronze import BRONZE_KEYS, DATASETS, SILVER_KEYS, read_bronze
+from strata.sources.bronze import (
+    BRONZE_KEYS,
+    DATASETS,
+    SILVER_KEYS,
+    ingest_checkpoint,
+    read_bronze,
+    read_withdrawn,
+)
 from strata.sources.tables import Lake
 
 # Name of the gold table of each dataset.
@@ -59,7 +66,12 @@ class Warehouse:
         self.appended = dict(appended or {})
 
     def bronze(self, dataset: str) -> DataFrame:
-        return read_bronze(self.spark, self.bronze_root, dataset, self.appended.get(dataset, ()))
+        """All bronze rows but those of files that this lake has withdrawn."""
+        rows = read_bronze(self.spark, self.bronze_root, dataset, self.appended.get(dataset, ()))
+        withdrawn = read_withdrawn(self.spark, ingest_checkpoint(self.lake.root, dataset))
+        if withdrawn is None:
+            return rows
+        return rows.join(withdrawn, list(ARRIVAL_COLUMNS), "left_anti").select(*rows.columns)
 
     # Silver -------------------------------------------------------------------------------
 

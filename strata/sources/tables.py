@@ -74,7 +74,11 @@ class Lake:
         self._ensure_database(database)
         current = self.location(name)
         if current is None:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{folder}'")
+            # Bronze folders hold one folder a load.
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
+                f"OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'"
+            )
             return True
         if _strip_scheme(current).rstrip("/") != _strip_scheme(folder).rstrip("/"):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")

@@ -59,7 +59,7 @@ def count_with_lateness(
         # One row per delivery of this micro-batch, a set bounded by the trigger's file limit.
         judged = rows.join(F.broadcast(marks), [FILE_TIME, FILE_NAME])
         late = F.col("_watermark").isNotNull() & (F.col(event_date) < F.col("_watermark"))
-        judged.filter(late).drop("_watermark").write.mode("overwrite").parquet(
+        judged.filter(late).withColumnRenamed("_watermark", "watermark").write.mode("overwrite").parquet(
             f"{late_dir}/batch={batch_id}"
         )
         judged.filter(~late).groupBy(event_date).agg(
@@ -91,5 +91,5 @@ def daily_totals(spark: SparkSession, out_folder: str, event_date: str = "sale_d
 
 
 def late_rows(spark: SparkSession, out_folder: str) -> DataFrame:
-    """Rows dropped as late, with the delivery they came in."""
-    return spark.read.parquet(f"{out_folder}/late")
+    """Rows dropped as late, with the delivery they came in and its watermark."""
+    return spark.read.parquet(f"{out_folder}/late").drop("batch")
