@@ -90,9 +90,10 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs``, each repeated by its own draw, in a random order over the cluster.
 
-    The columns are those of ``docs``. Equal rows (same id, same values) draw equal counts; a null
-    id is hashed like a value and a null source is a source of its own. An empty table gives no
-    rows. The order depends on hashes of seed, id and copy alone.
+    The columns are those of ``docs``. A row's draw depends on the seed and on all its values but
+    maps, so rows with null or repeated ids have draws of their own, and only rows that are equal
+    throughout draw equal counts. A null source is a source of its own. An empty table gives no
+    rows. The order depends on hashes of seed, row and copy alone.
     """
     rates = source_rates(docs, source_column, weights, epochs)
     rates = rates.select(F.struct("source", "rate").alias("_mix_rate"))
@@ -100,16 +101,20 @@ def mix_sources(
         rates = F.broadcast(rates)
     # Rows travel as one struct, so no column of theirs can clash with the columns used here.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_mix_row"))
-    row_id, source = F.col("_mix_row")[id_column], F.col("_mix_row")[source_column]
+    source = F.col("_mix_row")[source_column]
+    # The id comes first, as hashing goes on from one value to the next.
+    values = [id_column, *(c for c, kind in docs.dtypes if c != id_column and "map<" not in kind and "variant" not in kind)]
+    row_hash = F.xxhash64(*[F.col("_mix_row")[c] for c in values])
     joined = rows.join(rates, source.eqNullSafe(F.col("_mix_rate.source")))
-    copies = joined.select(
+    copies = joined.withColumn("_mix_hash", row_hash).select(
         "_mix_row",
-        poisson_count(F.col("_mix_rate.rate"), seed, row_id).alias("_mix_n"),
+        "_mix_hash",
+        poisson_count(F.col("_mix_rate.rate"), seed, F.col("_mix_hash")).alias("_mix_n"),
     ).filter("_mix_n > 0")
-    copies = copies.select("_mix_row", F.explode(F.sequence(F.lit(1), F.col("_mix_n"))).alias("_mix_copy"))
+    copies = copies.select("_mix_row", "_mix_hash", F.explode(F.sequence(F.lit(1), F.col("_mix_n"))).alias("_mix_copy"))
     # A hash deals the rows over the tasks and another orders them there: a random order overall,
     # without the extra pass that range partitioning needs.
-    place = [F.col("_mix_row")[id_column], F.col("_mix_copy")]
+    place = [F.col("_mix_hash"), F.col("_mix_copy")]
     return (
         copies.repartition(F.xxhash64(F.lit(seed + 1), *place))
         .sortWithinPartitions(F.xxhash64(F.lit(seed + 2), *place))

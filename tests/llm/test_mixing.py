@@ -41,3 +41,11 @@ def test_reruns_agree_and_equal_rows_draw_equal_counts(spark):
     twice = mixing.mix_sources(docs.unionAll(docs)).groupBy("doc_id").count().collect()
     assert all(r["count"] % 2 == 0 for r in twice)
     assert mixing.mix_sources(documents(spark, [])).count() == 0
+
+
+def test_rows_without_ids_of_their_own_draw_for_themselves(spark):
+    for doc_id in ("null", "7"):
+        docs = spark.range(5000).selectExpr(f"cast({doc_id} as long) as doc_id", "'a' as source", "string(id) as text", "map(1, id) as extra")
+        mixed = mixing.mix_sources(docs)
+        assert mixed.count() == pytest.approx(5000, rel=0.06)
+        assert mixed.select("text").distinct().count() == pytest.approx(5000 * (1 - math.exp(-1)), rel=0.06)
