@@ -24,18 +24,25 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated lines; those of which nothing is left go."""
-    out = lines.dedup_lines(docs)
+    """Documents without repeated lines; those of which nothing is left go.
+
+    Null and repeated ids are kept apart by row, and no column but text and n_chars changes.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    out = lines.dedup_lines(docs.select("doc_id", "text", others.alias("others")))
     has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     out = out.filter((F.size("removed_lines") == 0) | has_word)
-    return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return out.select(*[changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    stays = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(stays, docs["doc_id"].eqNullSafe(stays["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """The first document of each near-duplicate group, whatever the ids; texts without words are
+    one group."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    groups = simhash.near_duplicates(rows.select("row", "doc.text"), "row")
+    stays = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(stays, "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
