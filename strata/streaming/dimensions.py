@@ -20,8 +20,9 @@ from strata.plans.silver import build_silver
 from strata.session import ensure_checkpoint_dir
 from strata.sources.bronze import SILVER_KEYS, bronze_path, read_bronze
 from strata.sources.ingest import await_all
-from strata.sources.partitions import PartitionedTable
+from strata.sources.partitions import PartitionedTable, key_slice
 from strata.sources.tables import Lake
+from strata.streaming.upserts import merge_batch
 
 # The merge of each dimension, the gate of its key, and how many parts it is stored in.
 STREAMED = {
@@ -34,19 +35,7 @@ STREAMED = {
 def dimension_table(spark: SparkSession, lake: Lake, dataset: str) -> PartitionedTable:
     """The stored dimension of a dataset, in parts by a hash of its key."""
     slices = STREAMED[dataset][2]
-    part = F.pmod(F.xxhash64(SILVER_KEYS[dataset]), F.lit(slices)).cast("string")
-    return PartitionedTable(spark, lake.folder("gold", f"streamed_{dataset}"), part)
-
-
-def merge_batch(table: PartitionedTable, dataset: str, gated: DataFrame) -> int:
-    """Merge rows into a dimension; returns how many of its parts were rewritten."""
-    key = SILVER_KEYS[dataset]
-    keys = gated.select(key).distinct().checkpoint()
-    stored = table.read()
-    if stored is not None:
-        stored = stored.join(keys, key, "left_semi")
-    merged = STREAMED[dataset][0](gated, stored)
-    return table.restate(keys, merged.checkpoint())
+    return PartitionedTable(spark, lake.folder("gold", f"streamed_{dataset}"), key_slice(F.col(SILVER_KEYS[dataset]), slices))
 
 
 def _start(spark: SparkSession, lake: Lake, bronze_root: str, dataset: str) -> StreamingQuery:
@@ -65,7 +54,8 @@ def _start(spark: SparkSession, lake: Lake, bronze_root: str, dataset: str) -> S
         failed.write.mode("overwrite").parquet(f"{quarantine}/batch-{batch_id:06d}")
         staged = f"{stage}/batch-{batch_id:06d}"
         gated.write.mode("overwrite").parquet(staged)
-        merge_batch(table, dataset, spark.read.parquet(staged))
+        rows = spark.read.parquet(staged)
+        merge_batch(table, SILVER_KEYS[dataset], lambda stored, new: STREAMED[dataset][0](new, stored), rows)
 
     return (
         build_silver(dataset, stream)
