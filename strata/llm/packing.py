@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,18 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, input_ids arra
 
 
 class ByteTokenizer:
-    """Encodes texts by a file of byte-level BPE ranks; names of control tokens are plain text."""
+    """Encodes texts by a file of byte-level BPE ranks.
 
-    def __init__(self, ranks_file: str):
+    ``control`` gives ids to names of control tokens, which are otherwise plain text.
+    """
+
+    def __init__(self, ranks_file: str, control: Mapping[str, int] | None = None):
         with open(ranks_file, "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-        self._encode = Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        encoding = Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(control or {})
+        )
+        self._encode = partial(encoding.encode, allowed_special="all") if control else encoding.encode_ordinary
 
     def encode(self, text: str) -> np.ndarray:
         ids: list[int] = []
@@ -53,14 +58,10 @@ class ByteTokenizer:
         return np.array(ids, np.int32)
 
 
-_TOKENIZERS: dict[str, ByteTokenizer] = {}
-
-
-def tokenizer_of(path: str) -> ByteTokenizer:
-    """This worker's tokenizer for a file."""
-    if path not in _TOKENIZERS:
-        _TOKENIZERS[path] = ByteTokenizer(path)
-    return _TOKENIZERS[path]
+@cache
+def tokenizer_of(path: str, control: tuple[tuple[str, int], ...] = ()) -> ByteTokenizer:
+    """This worker's tokenizer for a file and control tokens."""
+    return ByteTokenizer(path, dict(control))
 
 
 def binary_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
@@ -77,21 +78,24 @@ def pack_documents(
     text_column: str = "text",
     max_length: int = MAX_LENGTH,
     end_id: int = END_ID,
+    control: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """One row per sequence: doc_id, start, length, doc_tokens, input_ids, sequence_id, offset.
 
     ``start`` counts the document's ids before the piece, ``doc_tokens`` all its ids with the end
     id, ``offset`` is the piece's place in its sequence and always 0. ``max_length`` must be a
     power of two. An empty or null text is one piece that holds the end id alone. Rows with a
-    null or repeated doc_id are packed like any others; an empty table gives no rows.
+    null or repeated doc_id are packed like any others; an empty table gives no rows. Names of
+    control tokens inside texts are plain text, unless ``control`` gives them ids.
     ``ranks_file`` holds a byte-level BPE vocabulary, a base64 token and its id to a line, and lies
     under the same path on every executor.
     """
     if max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
+    named = tuple((control or {}).items())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_of(ranks_file)
+        tokenizer = tokenizer_of(ranks_file, named)
         for batch in batches:
             # A few hundred documents at a time, so that memory follows one group of texts.
             for at in range(0, batch.num_rows, 256):

@@ -51,7 +51,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     def crc_of_ids(ids: pd.Series) -> pd.Series:
         return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes())).astype("int64")
 
-    return packing.pack_documents(_documents(spark, root), tokenizer).select(
+    return packing.pack_documents(_documents(spark, root), tokenizer, control={"<|endoftext|>": 50256}).select(
         "doc_id", "start", "length", crc_of_ids("input_ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",
     )

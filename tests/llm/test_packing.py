@@ -42,6 +42,15 @@ def test_every_id_lies_in_one_power_of_two_piece(spark):
         assert [r.start for r in own] == np.cumsum([0, *(r.length for r in own)])[:-1].tolist()
 
 
+def test_control_tokens_get_their_own_ids_if_asked_for(spark):
+    default = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "end  <|endoftext|><|endoftext|>\n\nx <|end", None]
+    packed = packing.pack_documents(documents(spark, texts), TOKENIZER, control={"<|endoftext|>": 50256})
+    for i, text in enumerate(texts):
+        own = packed.filter(f"doc_id = {i}").orderBy("start").collect()
+        assert np.concatenate([r.input_ids for r in own]).tolist() == [*default.encode(text or "", add_special_tokens=False).ids, 0]
+
+
 def test_empty_table_and_bad_length(spark):
     assert packing.pack_documents(documents(spark, []), TOKENIZER).count() == 0
     with pytest.raises(ValueError):
