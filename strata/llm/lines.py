@@ -6,23 +6,23 @@ there decides whether they link; and of every connected group of lines one occur
 first by document and line.
 
 Exact copies are one line from the start, so a line that fills a third of the corpus costs no
-more than any other. Within a bucket a line is first compared with the bucket's first and with the
-one before it, which ties most groups together. Then every pair of a bucket that is still apart is
-looked at: small bitmaps of the shingle sets rule out nearly all that are not alike, and the others
-are compared exactly. So a group is found however many other lines share its buckets.
+more than any other. Every line is first compared with one other, the head of most of its buckets,
+which ties most groups together. Then every pair of a bucket that is still apart is looked at:
+bitmaps of the shingle sets rule out nearly all that are not alike, and the others are compared
+exactly. So a group is found however many other lines share its buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.bitmaps import maybe_in
+from strata.llm.bitmaps import BITS, collect_bitmap, is_set, maybe_in
 from strata.llm.components import connected_components
 from strata.session import ensure_checkpoint_dir
 
@@ -36,9 +36,15 @@ BAND_ROWS = 5
 REMEMBERED_LINES = 300_000
 # Lines of one bucket that a task compares with all others of it.
 SHARE_LINES = 500
+# Lines of one bucket that are compared with the same head.
+HEAD_LINES = 1000
+# Longs in the bitmap of a line's shingle set.
+SET_WORDS = 16
 
 _EMPTY = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# A text without any of these, or a space at its ends, has normal lines but for upper case.
+_GAPS = (b"  ", b" \n", b"\n ", b"\t", b"\r", b"\v", b"\f")
 
 
 def normal_line(line: bytes) -> bytes:
@@ -46,6 +52,15 @@ def normal_line(line: bytes) -> bytes:
     return b" ".join(line.lower().split())
 
 
+def normal_lines(text: bytes) -> list[bytes]:
+    """The normal form of every line of ``text``."""
+    text = text.lower()
+    lines = text.split(b"\n")
+    if text[:1] == b" " or text[-1:] == b" " or any(gap in text for gap in _GAPS):
+        return [normal_line(line) for line in lines]
+    return lines
+
+
 def line_key(line: bytes) -> int:
     """A normal line's 64-bit hash, as a signed number."""
     value = xxhash.xxh3_64_intdigest(line)
@@ -68,26 +83,35 @@ def _runs(points: np.ndarray) -> np.ndarray:
     return values
 
 
-def shingles(text: bytes) -> np.ndarray:
-    """The numbers of all runs of ``SHINGLE`` characters in ``text``."""
-    return _runs(_points(text))
-
-
-def _distinct(text: bytes) -> np.ndarray:
-    values = shingles(text)
+def _line_runs(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingle numbers of many lines in a row, how many each line has (with those that cross into
+    the next line), and where those that cross are. Every line has at least one shingle."""
+    points = _points(b"\n".join(lines) + b"\n" * SHINGLE)
+    values = _runs(points)
+    ends = np.flatnonzero(points == ord("\n"))[: len(lines)]
+    cross = (ends[:, None] - np.arange(SHINGLE)).ravel()
+    return values, np.diff(ends, prepend=-1), cross
+
+
+def shingle_sets(lines: list[bytes]) -> np.ndarray:
+    """The distinct shingles of up to 65,536 lines, sorted: the line's place in the upper 16 bits,
+    48 bits of the shingle's hash below."""
+    values, lengths, cross = _line_runs(lines)
+    values = (values * _MIX) >> np.uint64(16)
+    values |= np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(48), lengths)
+    values = np.delete(values, cross)
     values.sort()
-    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+    return values[np.append(True, values[1:] != values[:-1])]
 
 
-def jaccard(a: bytes, b: bytes) -> float:
-    """Exact similarity of the shingle sets of two normal lines."""
-    x, y = _distinct(a), _distinct(b)
-    if not (len(x) and len(y)):
-        return float(a == b)
-    both = np.concatenate([x, y])
-    both.sort()
-    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return shared / (len(x) + len(y) - shared)
+def similarities(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Exact similarity of the shingle sets of each pair of lines, all of at least one shingle."""
+    both = np.concatenate([shingle_sets(a), shingle_sets(b)])
+    both.sort(kind="stable")
+    total = np.bincount((both >> np.uint64(48)).astype(np.int64), minlength=len(a))
+    twice = both[1:][both[1:] == both[:-1]]
+    shared = np.bincount((twice >> np.uint64(48)).astype(np.int64), minlength=len(a))
+    return shared / (total - shared)
 
 
 def band_hashes(lines: list[bytes]) -> np.ndarray:
@@ -97,17 +121,15 @@ def band_hashes(lines: list[bytes]) -> np.ndarray:
     over the next filled one to its right, marked by the distance.
     """
     places = BANDS * BAND_ROWS
-    points = _points(b"\n".join(lines))
-    values = _runs(points)
-    ends = np.append(np.flatnonzero(points == ord("\n")), len(points))
-    owner = np.repeat(np.arange(len(lines)), np.diff(ends, prepend=-1))[: len(values)]
-    inside = np.arange(len(values)) + SHINGLE <= ends[owner]
-    values, owner = values[inside], owner[inside]
+    values, lengths, cross = _line_runs(lines)
     mixed = (values ^ (values >> np.uint64(29))) * _MIX
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _MIX
     place = ((mixed >> np.uint64(44)) * np.uint64(places) >> np.uint64(20)).astype(np.int64)
+    place += np.repeat(np.arange(len(lines)) * places, lengths)
+    mixed &= np.uint64(2**40 - 1)
+    mixed[cross] = _EMPTY
     signature = np.full(len(lines) * places, _EMPTY)
-    np.minimum.at(signature, owner * places + place, mixed & np.uint64(2**40 - 1))
+    np.minimum.at(signature, place, mixed)
     signature = signature.reshape(-1, places)
     open_rows = np.flatnonzero((signature == _EMPTY).any(axis=1))
     while len(open_rows):
@@ -127,8 +149,7 @@ def band_hashes(lines: list[bytes]) -> np.ndarray:
 def _each_line(batch: pa.RecordBatch) -> Iterator[tuple[int, int | None, int, bytes]]:
     """(row, doc_id, number, normal line) of every line with a word."""
     for row, doc_id, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-        for number, line in enumerate((text or b"").split(b"\n")):
-            line = normal_line(line)
+        for number, line in enumerate(normal_lines(text or b"")):
             if line:
                 yield row, doc_id, number, line
 
@@ -171,60 +192,110 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for new in _new_lines(batches):
+def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Buckets of several lines, each line with the one it is first compared with, its head.
+
+    Rows come sorted by bucket and key. Heads are the first lines of every ``HEAD_LINES``; they
+    have the bucket's first as their own, which is its own head.
+    """
+    bucket = key = first = head = None
+    seen = 0
+    for batch in batches:
+        b, k = (batch.column(i).to_numpy() for i in range(2))
+        fresh = np.append((b[:1] != bucket) | (k[:1] != key), (b[1:] != b[:-1]) | (k[1:] != k[:-1]))
+        b, k = b[fresh.astype(bool)], k[fresh.astype(bool)]
+        if not len(b):
+            continue
+        at = np.arange(len(b))
+        starts = np.maximum.accumulate(np.where(np.append(b[0] != bucket, b[1:] != b[:-1]), at, -1))
+        place = np.where(starts < 0, at + seen, at - starts)
+        firsts = np.where(starts < 0, 0 if first is None else first, k[starts])
+        run = at - place % HEAD_LINES
+        heads = np.where(run < 0, 0 if head is None else head, k[np.maximum(run, 0)])
+        bucket, key, first, head, seen = b[-1], k[-1], firsts[-1], heads[-1], place[-1] + 1
+        heads = np.where(place % HEAD_LINES == 0, firsts, heads)
+        more, second = place > 0, place == 1
+        columns = [(b[more], b[second]), (k[more], firsts[second]), (heads[more], firsts[second])]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.binary())], names=["key", "line"]
+            [pa.array(np.concatenate(c)) for c in columns], names=["bucket", "key", "head"]
         )
 
 
-def set_bits(line: bytes) -> tuple[int, np.ndarray]:
-    """Size of a line's shingle set, and 256 bits: each shingle turns one of them over.
+def _lines_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, line) of all lines whose key is in ``keys``, and of few others; some come repeatedly."""
+    bitmap = collect_bitmap(keys, F.col("key").bitwiseAND(F.lit(BITS - 1)))
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-    The bits of two lines differ in no more places than their sets have shingles of their own.
-    """
-    values = _distinct(line)
-    places = ((values ^ (values >> np.uint64(31))) * _MIX >> np.uint64(56)).astype(np.int64)
-    odd = (np.bincount(places, minlength=256) & 1).astype(np.uint8)
-    return len(values), np.packbits(odd).view(np.int64)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for new in _new_lines(batches):
+            found = np.fromiter(new, np.int64, len(new))
+            wanted = pa.array(is_set(shared.value, found & (BITS - 1)))
+            lines = pa.array(list(new.values()), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(found), lines], names=["key", "line"]).filter(wanted)
 
+    return texts.mapInArrow(read, "key long, line binary")
 
-def _line_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for new in _new_lines(batches):
-        found = [set_bits(line) for line in new.values()]
-        bits = np.array([b for _, b in found], np.int64).reshape(-1, 4)
-        yield _longs(
-            list(new), [n for n, _ in found], *bits.T.tolist(), names=["key", "size", "w0", "w1", "w2", "w3"]
-        )
 
+def _like_head(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Of rows (a, key, line), sorted, of which the first of each ``a`` is its own line: the links
+    (a, b) to lines of at least this similarity."""
 
-def _may_be_alike(x: str, y: str, similarity: float) -> Column:
-    """False only for two rows of sizes and bits whose lines are less alike than this."""
-    differing = sum(F.bit_count(F.col(f"{x}.w{i}").bitwiseXOR(F.col(f"{y}.w{i}"))) for i in range(4))
-    # Sets of this similarity have at most so many shingles that only one of them holds.
-    most = (F.col(f"{x}.size") + F.col(f"{y}.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    return (F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= most) & (differing <= most)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = before = head_line = None
+        for batch in _slices(batches, 1000):
+            links, heads, lines = [], [], []
+            for a, key, line in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                if a == key:
+                    head, head_line = a, line
+                elif (a, key) != before and a == head:
+                    links.append((a, key))
+                    heads.append(head_line)
+                    lines.append(line)
+                before = a, key
+            if links:
+                alike = similarities(heads, lines) >= similarity
+                yield _longs(*(list(c) for c in zip(*links)), names=["a", "b"]).filter(pa.array(alike))
+
+    return compare
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose lines have at least this similarity."""
+    """The pairs (a, b), a < b, whose lines have at least this similarity."""
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    lines = texts.mapInArrow(_line_texts, "key long, line binary")
-    lines = lines.filter(maybe_in(wanted, "key")(F.col("key"))).dropDuplicates(["key"])
-    full = pairs.join(lines.withColumnsRenamed({"key": "a", "line": "line_a"}), "a").join(
-        lines.withColumnsRenamed({"key": "b", "line": "line_b"}), "b"
+    wanted = pairs.select("a", F.col("b").alias("key")).union(pairs.select("a", F.col("a").alias("key")).distinct())
+    return (
+        _lines_of(texts, wanted).join(wanted, "key").select("a", "key", "line")
+        .repartition("a").sortWithinPartitions("a", "key").mapInArrow(_like_head(similarity), "a long, b long")
     )
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = [jaccard(x, y) >= similarity for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    return full.select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long")
+def _line_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size of each line's shingle set, and a bitmap: each shingle turns one of its bits over.
+
+    The bits of two lines differ in no more places than their sets have shingles of their own.
+    """
+    width = SET_WORDS * 64
+    for batch in _slices(batches):
+        values = shingle_sets(batch.column(1).to_pylist())
+        owner = (values >> np.uint64(48)).astype(np.int64)
+        turned = np.bincount(owner * width + (values % np.uint64(width)).astype(np.int64), minlength=batch.num_rows * width)
+        words = np.packbits((turned & 1).astype(np.uint8)).view(np.int64).reshape(-1, SET_WORDS)
+        sizes = np.bincount(owner, minlength=batch.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes), *(pa.array(w) for w in np.ascontiguousarray(words.T))],
+            names=["key", "size", *(f"w{i}" for i in range(SET_WORDS))],
+        )
 
 
-def _pairs_apart(met: DataFrame, groups: DataFrame, bits: DataFrame, similarity: float) -> DataFrame:
+def _may_be_alike(x: str, y: str, similarity: float) -> Column:
+    """False only for two rows of sizes and bits whose lines are less alike than this."""
+    differing = sum(F.bit_count(F.col(f"{x}.w{i}").bitwiseXOR(F.col(f"{y}.w{i}"))) for i in range(SET_WORDS))
+    # Sets of this similarity have at most so many shingles that only one of them holds.
+    most = (F.col(f"{x}.size") + F.col(f"{y}.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return (F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= most) & (differing <= most)
+
+
+def _pairs_apart(met: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """All pairs of lines that share a bucket, belong to different groups and may be alike."""
     owned = met.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "bucket", "key", F.coalesce("component", "key").alias("of")
@@ -233,7 +304,10 @@ def _pairs_apart(met: DataFrame, groups: DataFrame, bits: DataFrame, similarity:
         owned.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.count(F.lit(1)).alias("n"))
         .filter("low <> high").select("bucket", F.ceil(F.col("n") / SHARE_LINES).alias("shares"))
     )
-    rows = owned.join(mixed, "bucket").join(bits, "key").checkpoint()
+    apart = owned.join(mixed, "bucket").checkpoint()
+    words = ", ".join(f"w{i} long" for i in range(SET_WORDS))
+    bits = _lines_of(texts, apart).mapInArrow(_line_bits, f"key long, size long, {words}").dropDuplicates(["key"])
+    rows = apart.join(bits, "key").checkpoint()
     # A large bucket is dealt over many tasks: each has a share of its lines and meets all of them.
     left = rows.withColumn("share", F.pmod(F.xxhash64("key"), "shares")).drop("shares")
     right = rows.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
@@ -253,28 +327,13 @@ def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """Links (a, b) of keys of distinct lines that tie all groups of lines that are alike;
     ``texts`` is (row, doc, text)."""
     buckets = texts.mapInArrow(_buckets, "bucket long, key long")
-    company = Window.partitionBy("bucket").orderBy("key")
     met = (
-        buckets.select(
-            "bucket", "key", F.lag("key").over(company).alias("before"), F.first("key").over(company).alias("first"),
-            F.max("key").over(Window.partitionBy("bucket")).alias("last"),
-        )
-        # Repeated rows lie next to each other in a bucket.
-        .filter("first <> last and (before is null or before <> key)").drop("last").checkpoint()
-    )
-    pairs = (
-        met.filter("before is not null")
-        .select(F.col("key").alias("b"), F.explode(F.array_distinct(F.array("before", "first"))).alias("a"))
-        .distinct()
-    )
-    bits = texts.mapInArrow(_line_bits, "key long, size long, w0 long, w1 long, w2 long, w3 long")
-    bits = bits.dropDuplicates(["key"]).checkpoint()
-    near = (
-        pairs.join(bits.alias("x"), F.col("a") == F.col("x.key")).join(bits.alias("y"), F.col("b") == F.col("y.key"))
-        .filter(_may_be_alike("x", "y", similarity)).select("a", "b")
+        buckets.repartition("bucket").sortWithinPartitions("bucket", "key")
+        .mapInArrow(_heads, "bucket long, key long, head long").checkpoint()
     )
-    groups = connected_components(_alike(near, texts, similarity))
-    apart = _pairs_apart(met.select("bucket", "key"), groups, bits, similarity)
+    near = met.filter("head <> key").groupBy(F.col("key").alias("b")).agg(F.mode("head", True).alias("a"))
+    groups = connected_components(_alike(near.select("a", "b"), texts, similarity))
+    apart = _pairs_apart(met.select("bucket", "key"), groups, texts, similarity)
     return groups.toDF("a", "b").union(_alike(apart, texts, similarity))
 
 

@@ -1,9 +1,18 @@
 import random
 
+import pyarrow as pa
+
 from strata.llm import lines
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
 
+def jaccard(a, b):
+    """Similarity of the sets of runs of four characters."""
+    a, b = a.decode(), b.decode()
+    x, y = ({t[i : i + 4] for i in range(len(t) - 3)} for t in (a, b))
+    return len(x & y) / len(x | y) if x and y else float(a == b)
+
+
 def brute_force(texts):
     """Which line numbers go from each text, comparing every line with every other."""
     found = [(i, n, lines.normal_line(x)) for i, t in enumerate(texts) for n, x in enumerate((t or "").encode().split(b"\n"))]
@@ -17,7 +26,7 @@ def brute_force(texts):
 
     for i in range(len(found)):
         for j in range(i):
-            if found[i][2] == found[j][2] or lines.jaccard(found[i][2], found[j][2]) >= 0.8:
+            if found[i][2] == found[j][2] or jaccard(found[i][2], found[j][2]) >= 0.8:
                 a, b = sorted((top(i), top(j)))
                 group[b] = a
     gone = [[] for _ in texts]
@@ -59,7 +68,7 @@ def test_estimated_signatures_find_lines_at_the_limit():
         for _ in range(2):
             other[rng.randrange(len(other))] = "qq"
         a, b = " ".join(words).encode(), " ".join(other).encode()
-        if 0.8 <= lines.jaccard(a, b) < 0.9:
+        if 0.8 <= jaccard(a, b) < 0.9:
             bands = lines.band_hashes([a, b])
             total += 1
             met += bool((bands[0] == bands[1]).any())
@@ -99,3 +108,22 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = lines.dedup_lines(docs).collect()
     assert sorted((r.doc_id, r.text) for r in rows) == [(0, ""), (0, line), (1, "more of it")]
     assert lines.dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_normal_lines_and_similarities_equal_plain_versions():
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("aB é\n\t", k=rng.randint(0, 12))).encode() for _ in range(500)]
+    for text in texts:
+        assert lines.normal_lines(text) == [lines.normal_line(x) for x in text.split(b"\n")]
+    a = ["".join(rng.choices("abé", k=rng.randint(4, 30))).encode() for _ in range(300)]
+    b = ["".join(rng.choices("abé", k=rng.randint(4, 30))).encode() for _ in range(300)]
+    assert lines.similarities(a, b).tolist() == [jaccard(x, y) for x, y in zip(a, b)]
+
+
+def test_every_line_of_a_large_bucket_is_kept_with_a_head_of_its_own_run():
+    rows = [(1, 5)] + [(2, k) for k in range(10, 2510) for _ in range(1 + k % 2)] + [(3, 1), (3, 1), (4, 7), (4, 9)]
+    table = pa.table({"bucket": [b for b, _ in rows], "key": [k for _, k in rows]})
+    for size in (1, 7, 1000, 10_000):
+        out = [tuple(r.values()) for batch in lines._heads(iter(table.to_batches(size))) for r in batch.to_pylist()]
+        heads = {k: 10 + (k - 10) // 1000 * 1000 if (k - 10) % 1000 else 10 for k in range(10, 2510)}
+        assert sorted(out) == [*((2, k, h) for k, h in heads.items()), (4, 7, 7), (4, 9, 7)]
