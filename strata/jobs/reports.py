@@ -44,6 +44,7 @@ product_first_sale_lag = _on_model(reports.product_first_sale_lag)
 approx_distinct_products_per_store = _on_model(reports.approx_distinct_products_per_store)
 approx_quantity_quantiles_by_category = _on_model(reports.approx_quantity_quantiles_by_category)
 approx_heavy_hitter_products = _on_model(reports.approx_heavy_hitter_products)
+product_abc_classes = _on_model(reports.product_abc_classes)
 sample_sales_by_store = _on_model(reports.sample_sales_by_store)
 category_name_history = _on_model(reports.category_name_history)
 product_price_history = _on_model(reports.product_price_history)

@@ -34,6 +34,23 @@ FROM fact_sales f LEFT JOIN (
   GROUP BY 1) h USING (sale_id)
 """
 
+PRICE_CHANGE_EFFECT_SQL = f"""WITH {_HISTORY_CTES},
+changes AS (
+  SELECT product_key, product_id, valid_from AS changed_at, price AS new_price,
+         lag(price) OVER (PARTITION BY product_id ORDER BY valid_from) AS old_price,
+         CAST(timezone('UTC', valid_from) AS DATE) AS day
+  FROM dim_products_history WHERE price IS NOT NULL
+  QUALIFY old_price <> new_price)
+SELECT c.product_key, c.product_id, c.changed_at, c.old_price, c.new_price,
+       CAST(coalesce(sum(f.quantity) FILTER (f.sale_date < c.day), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(f.quantity) FILTER (f.sale_date >= c.day), 0) AS BIGINT) AS units_after,
+       coalesce((SELECT min(sale_date) FROM fact_sales) <= c.day - 28
+         AND (SELECT max(sale_date) FROM fact_sales) >= c.day + 27, false) AS complete
+FROM changes c LEFT JOIN fact_sales f
+  ON f.product_key = c.product_key AND f.sale_date BETWEEN c.day - 28 AND c.day + 27
+GROUP BY c.product_key, c.product_id, c.changed_at, c.old_price, c.new_price, c.day
+"""
+
 # The fact as it stood at a month end: the best row of each sale, and the latest price of each
 # product, among the rows that had arrived by then.
 REVENUE_REVISION_HISTORY_SQL = with_star(f"""

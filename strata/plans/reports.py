@@ -19,6 +19,7 @@ from strata.operators.quality import (
     profile_duplicate_keys,
     profile_nulls,
 )
+from strata.operators.ranking import rank_with_totals
 from strata.plans import gold
 from strata.plans.model import RetailModel
 from strata.sources.bronze import BRONZE_KEYS, DATASETS
@@ -391,6 +392,25 @@ def approx_heavy_hitter_products(m: RetailModel, share: float = 0.01) -> DataFra
     ).select("product_key", "est_sales")
 
 
+def product_abc_classes(m: RetailModel) -> DataFrame:
+    """Every product with its place by revenue, and its class.
+
+    The products that bring in the first 80% of all revenue are A, those up to 95% B and all others
+    C; a product that crosses a limit belongs to the higher class.
+    """
+    sold = m.sale_lines().groupBy("product_key").agg(F.sum("revenue").alias("revenue"))
+    products = m.dim_products().select("product_key", "product_id").join(sold, "product_key", "left")
+    products = products.withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("bigint")))
+    ranked = rank_with_totals(products, [F.desc("revenue"), F.asc("product_key")], "revenue")
+    before, total = F.col("before"), F.col("total")
+    return ranked.select(
+        "product_key", "product_id", "revenue", F.col("rank").cast("bigint").alias("revenue_rank"),
+        F.when(total > 0, (before + F.col("revenue")) / total).alias("cumulative_share"),
+        F.when((total > 0) & (before * 100 < total * 80), "A").when((total > 0) & (before * 100 < total * 95), "B")
+        .otherwise("C").alias("abc_class"),
+    )
+
+
 def sample_sales_by_store(m: RetailModel, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of fact rows with a known store.
 

@@ -307,3 +307,16 @@ PROFILE_NULL_COUNTS_SQL = _union_datasets(
     "FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM bronze_{d}) ON COLUMNS(*) "
     "INTO NAME column_name VALUE null_count)"
 )
+
+PRODUCT_ABC_CLASSES_SQL = with_star("""
+SELECT product_key, product_id, revenue, revenue_rank,
+       CASE WHEN total > 0 THEN (earlier + revenue) / total END AS cumulative_share,
+       CASE WHEN total > 0 AND earlier * 100 < total * 80 THEN 'A'
+            WHEN total > 0 AND earlier * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM (
+  SELECT *, row_number() OVER (ORDER BY revenue DESC, product_key) AS revenue_rank,
+         sum(revenue) OVER (ORDER BY revenue DESC, product_key) - revenue AS earlier, sum(revenue) OVER () AS total
+  FROM (
+    SELECT p.product_key, p.product_id, CAST(coalesce(sum(f.revenue), 0) AS BIGINT) AS revenue
+    FROM dim_products p LEFT JOIN fact_sales f USING (product_key) GROUP BY 1, 2))
+""")

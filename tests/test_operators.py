@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata.operators.keys import assign_dense_keys
 from strata.operators.latest import latest_arrival_first, latest_per_key
 from strata.operators.quality import exact_duplicates, profile_nulls, split_by_rules
+from strata.operators.ranking import rank_with_totals
 from strata.operators.scd import type1_merge
 
 T0 = dt.datetime(2024, 1, 1)
@@ -83,3 +84,15 @@ def test_quality_operators_on_odd_rows(spark):
     passed, failed = split_by_rules(df, {"rule1": "k IS NOT NULL"})
     assert passed.count() == 3
     assert {tuple(r["_failed_rules"]) for r in failed.collect()} == {("rule1",)}
+
+
+def test_ranks_and_running_totals_equal_a_plain_loop(spark):
+    values = {i: (i * 37) % 11 for i in range(200)}
+    df = spark.createDataFrame(list(values.items()), "id long, n long").repartition(7)
+    out = rank_with_totals(df, [F.desc("n"), F.asc("id")], "n").orderBy("rank").collect()
+    expected, before = [], 0
+    for rank, (i, n) in enumerate(sorted(values.items(), key=lambda x: (-x[1], x[0])), start=1):
+        expected.append((i, n, rank, before, sum(values.values())))
+        before += n
+    assert [tuple(r) for r in out] == expected
+    assert rank_with_totals(df.limit(0), [F.asc("id")], "n").count() == 0
