@@ -84,7 +84,7 @@ def connected_components(
     before = None
     while True:
         shares = max(1, -(-current.count() // share_links))
-        current = current.coalesce(shares).mapInArrow(_union_find, "a long, b long").checkpoint()
+        current = (current.coalesce(1) if shares == 1 else current.repartition(shares)).mapInArrow(_union_find, "a long, b long").checkpoint()
         if shares > 1:
             current = _small_star(_large_star(current)).checkpoint()
             # The links are stars, and so final, once a pass leaves them as they were.

@@ -6,10 +6,10 @@ there decides whether they link; and of every connected group of lines one occur
 first by document and line.
 
 Exact copies are one line from the start, so a line that fills a third of the corpus costs no
-more than any other. Every line is first compared with one other, the head of most of its buckets,
-which ties most groups together. Then every pair of a bucket that is still apart is looked at:
-bitmaps of the shingle sets rule out nearly all that are not alike, and the others are compared
-exactly. So a group is found however many other lines share its buckets.
+more than any other. Most lines that share a bucket do so by chance; sketches of 120 bits, made from
+the signatures, rule nearly all of those out before any text is moved. Every line is first compared
+with one that it resembles, which ties most groups together, and then every pair that is still
+apart. So a group is found however many other lines share its buckets.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ BAND_ROWS = 5
 REMEMBERED_LINES = 300_000
 # Lines of one bucket that a task compares with all others of it.
 SHARE_LINES = 500
-# Lines of one bucket that are compared with the same head.
-HEAD_LINES = 1000
-# Longs in the bitmap of a line's shingle set.
-SET_WORDS = 16
+# Lines before it in a bucket that a line meets while the bucket is read. Larger buckets are joined.
+NEAR_LINES = 8
 
 _EMPTY = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# A line in one of its buckets: places of its signature that are its own, and its sketch.
+_ROW = ["bucket", "key", "filled", "s0", "s1"]
 # A text without any of these, or a space at its ends, has normal lines but for upper case.
 _GAPS = (b"  ", b" \n", b"\n ", b"\t", b"\r", b"\v", b"\f")
 
@@ -114,8 +114,8 @@ def similarities(a: list[bytes], b: list[bytes]) -> np.ndarray:
     return shared / (total - shared)
 
 
-def band_hashes(lines: list[bytes]) -> np.ndarray:
-    """One row of ``BANDS`` bucket numbers for each line, all of at least one shingle.
+def signatures(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A MinHash signature for each line, all of at least one shingle, and how much of it is its own.
 
     One permutation is dealt over all signature places; a place that no shingle falls into takes
     over the next filled one to its right, marked by the distance.
@@ -131,6 +131,7 @@ def band_hashes(lines: list[bytes]) -> np.ndarray:
     signature = np.full(len(lines) * places, _EMPTY)
     np.minimum.at(signature, place, mixed)
     signature = signature.reshape(-1, places)
+    filled = (signature != _EMPTY).sum(axis=1)
     open_rows = np.flatnonzero((signature == _EMPTY).any(axis=1))
     while len(open_rows):
         part = signature[open_rows]
@@ -139,13 +140,34 @@ def band_hashes(lines: list[bytes]) -> np.ndarray:
         part = np.where(part == _EMPTY, taken, part)
         signature[open_rows] = part
         open_rows = open_rows[(part == _EMPTY).any(axis=1)]
-    bands = np.zeros((len(lines), BANDS), np.uint64)
+    return signature, filled
+
+
+def band_hashes(signature: np.ndarray) -> np.ndarray:
+    """One row of ``BANDS`` bucket numbers for each signature."""
+    bands = np.zeros((len(signature), BANDS), np.uint64)
     for row in range(BAND_ROWS):
         bands = (bands ^ signature[:, row::BAND_ROWS]) * _MIX
         bands ^= bands >> np.uint64(31)
     return bands + np.arange(BANDS, dtype=np.uint64)[None, :] * _MIX
 
 
+def sketches(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two bits of every place of the signatures, one in each of two numbers."""
+    wide = np.zeros((2, len(signature), 64), np.uint8)
+    for bit in range(2):
+        wide[bit, :, : signature.shape[1]] = (signature >> np.uint64(bit)) & np.uint64(1)
+    first, second = np.packbits(wide, axis=2).view(np.int64)[..., 0]
+    return first, second
+
+
+def most_differing(similarity: float) -> tuple[float, float]:
+    """(x, y): the sketches of lines of this similarity differ in over x + y / sqrt(n) places, n of
+    which are their own, in less than one case in ten thousand."""
+    places, chance = BANDS * BAND_ROWS, (1 - similarity) * 3 / 4
+    return places * chance, 4 * places * (chance * (1 - chance)) ** 0.5
+
+
 def _each_line(batch: pa.RecordBatch) -> Iterator[tuple[int, int | None, int, bytes]]:
     """(row, doc_id, number, normal line) of every line with a word."""
     for row, doc_id, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
@@ -186,39 +208,54 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for new in _new_lines(batches):
         new = {k: x for k, x in new.items() if len(x.decode("utf-8", "surrogateescape")) >= SHINGLE}
         if new:
-            lines, keys = list(new.values()), np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
+            signature, filled = signatures(list(new.values()))
+            per_line = np.fromiter(new, np.int64, len(new)), filled, *sketches(signature)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(band_hashes(lines).ravel().view(np.int64)), pa.array(keys)], names=["bucket", "key"]
+                [pa.array(band_hashes(signature).ravel().view(np.int64)), *(pa.array(np.repeat(c, BANDS)) for c in per_line)],
+                names=_ROW,
             )
 
 
-def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets of several lines, each line with the one it is first compared with, its head.
+def _meetings(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Of bucket rows sorted by bucket and key: the pairs (a, key) of lines that resemble each other
+    and lie at most ``NEAR_LINES`` apart, and, without ``a``, all rows of buckets with further pairs."""
+    base, spread = most_differing(similarity)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, seen = np.zeros((0, len(_ROW)), np.int64), 0
+        for batch in batches:
+            known = len(rows)
+            rows = np.concatenate([rows, np.column_stack([c.to_numpy() for c in batch.columns])])
+            # Lines that several tasks have read come repeatedly.
+            fresh = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)) if len(rows) else np.zeros(0, bool)
+            fresh[:known] = True
+            rows = rows[fresh]
+            at = np.arange(known, len(rows))
+            if not len(at):
+                continue
+            new = rows[at, 0] != rows[at - 1, 0]
+            new[0] |= known == 0
+            starts = np.maximum.accumulate(np.where(new, at, -1))
+            place = np.where(starts < 0, at - known + seen, at - starts)
+            found = []
+            for apart in range(1, NEAR_LINES + 1):
+                x = at[place >= apart]
+                y = x - apart
+                differing = np.bitwise_count(((rows[x, 3] ^ rows[y, 3]) | (rows[x, 4] ^ rows[y, 4])).view(np.uint64))
+                alike = differing <= base + spread / np.sqrt(np.minimum(rows[x, 2], rows[y, 2]))
+                found.append(np.column_stack([rows[y[alike], 1], rows[x[alike]]]))
+            ninth = at[place == NEAR_LINES + 1]
+            large = np.concatenate([at[place > NEAR_LINES], (ninth[:, None] - np.arange(1, NEAR_LINES + 2)).ravel()])
+            pairs = np.concatenate(found)
+            columns = np.concatenate([pairs[:, 1:], rows[large]]).T
+            a = np.append(pairs[:, 0], np.zeros(len(large), np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(a, mask=np.arange(len(a)) >= len(pairs)), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
+                names=["a", *_ROW],
+            )
+            seen, rows = place[-1] + 1, rows[-NEAR_LINES - 1 :]
 
-    Rows come sorted by bucket and key. Heads are the first lines of every ``HEAD_LINES``; they
-    have the bucket's first as their own, which is its own head.
-    """
-    bucket = key = first = head = None
-    seen = 0
-    for batch in batches:
-        b, k = (batch.column(i).to_numpy() for i in range(2))
-        fresh = np.append((b[:1] != bucket) | (k[:1] != key), (b[1:] != b[:-1]) | (k[1:] != k[:-1]))
-        b, k = b[fresh.astype(bool)], k[fresh.astype(bool)]
-        if not len(b):
-            continue
-        at = np.arange(len(b))
-        starts = np.maximum.accumulate(np.where(np.append(b[0] != bucket, b[1:] != b[:-1]), at, -1))
-        place = np.where(starts < 0, at + seen, at - starts)
-        firsts = np.where(starts < 0, 0 if first is None else first, k[starts])
-        run = at - place % HEAD_LINES
-        heads = np.where(run < 0, 0 if head is None else head, k[np.maximum(run, 0)])
-        bucket, key, first, head, seen = b[-1], k[-1], firsts[-1], heads[-1], place[-1] + 1
-        heads = np.where(place % HEAD_LINES == 0, firsts, heads)
-        more, second = place > 0, place == 1
-        columns = [(b[more], b[second]), (k[more], firsts[second]), (heads[more], firsts[second])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(c)) for c in columns], names=["bucket", "key", "head"]
-        )
+    return meet
 
 
 def _lines_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -269,71 +306,48 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _line_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size of each line's shingle set, and a bitmap: each shingle turns one of its bits over.
+def _resemble(x: str, y: str, similarity: float) -> Column:
+    """Whether the sketches of two rows are those of lines that may be alike."""
+    base, spread = most_differing(similarity)
+    first, second = (F.col(f"{x}.{w}").bitwiseXOR(F.col(f"{y}.{w}")) for w in ("s0", "s1"))
+    own = F.least(F.col(f"{x}.filled"), F.col(f"{y}.filled"))
+    return F.bit_count(first.bitwiseOR(second)) <= F.lit(base) + F.lit(spread) / F.sqrt(own)
 
-    The bits of two lines differ in no more places than their sets have shingles of their own.
-    """
-    width = SET_WORDS * 64
-    for batch in _slices(batches):
-        values = shingle_sets(batch.column(1).to_pylist())
-        owner = (values >> np.uint64(48)).astype(np.int64)
-        turned = np.bincount(owner * width + (values % np.uint64(width)).astype(np.int64), minlength=batch.num_rows * width)
-        words = np.packbits((turned & 1).astype(np.uint8)).view(np.int64).reshape(-1, SET_WORDS)
-        sizes = np.bincount(owner, minlength=batch.num_rows)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes), *(pa.array(w) for w in np.ascontiguousarray(words.T))],
-            names=["key", "size", *(f"w{i}" for i in range(SET_WORDS))],
-        )
-
-
-def _may_be_alike(x: str, y: str, similarity: float) -> Column:
-    """False only for two rows of sizes and bits whose lines are less alike than this."""
-    differing = sum(F.bit_count(F.col(f"{x}.w{i}").bitwiseXOR(F.col(f"{y}.w{i}"))) for i in range(SET_WORDS))
-    # Sets of this similarity have at most so many shingles that only one of them holds.
-    most = (F.col(f"{x}.size") + F.col(f"{y}.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    return (F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= most) & (differing <= most)
-
-
-def _pairs_apart(met: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of lines that share a bucket, belong to different groups and may be alike."""
-    owned = met.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
-        "bucket", "key", F.coalesce("component", "key").alias("of")
-    )
+
+def _pairs_apart(met: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of lines that share a bucket, belong to different groups and resemble each other."""
+    owned = met.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("of", F.coalesce("component", "key"))
+    near = owned.filter("a is not null").select("a", F.col("key").alias("b"), "of").distinct()
+    near = near.join(groups.withColumnRenamed("node", "a"), "a", "left").filter(F.coalesce("component", "a") != F.col("of"))
+    rows = owned.filter("a is null").drop("a", "component")
     mixed = (
-        owned.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.count(F.lit(1)).alias("n"))
+        rows.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.count(F.lit(1)).alias("n"))
         .filter("low <> high").select("bucket", F.ceil(F.col("n") / SHARE_LINES).alias("shares"))
     )
-    apart = owned.join(mixed, "bucket").checkpoint()
-    words = ", ".join(f"w{i} long" for i in range(SET_WORDS))
-    bits = _lines_of(texts, apart).mapInArrow(_line_bits, f"key long, size long, {words}").dropDuplicates(["key"])
-    rows = apart.join(bits, "key").checkpoint()
+    rows = rows.join(mixed, "bucket").checkpoint()
     # A large bucket is dealt over many tasks: each has a share of its lines and meets all of them.
     left = rows.withColumn("share", F.pmod(F.xxhash64("key"), "shares")).drop("shares")
     right = rows.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
-    x, y = left.alias("x"), right.alias("y")
-    return (
-        x.join(
-            y,
-            (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.share") == F.col("y.share"))
-            & (F.col("x.key") < F.col("y.key")) & (F.col("x.of") != F.col("y.of"))
-            & _may_be_alike("x", "y", similarity),
-        )
-        .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    far = left.alias("x").join(
+        right.alias("y"),
+        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.share") == F.col("y.share"))
+        & (F.col("x.of") != F.col("y.of")) & _resemble("x", "y", similarity),
     )
+    far = far.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
+    return near.select("a", "b").union(far).distinct()
 
 
 def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) of keys of distinct lines that tie all groups of lines that are alike;
     ``texts`` is (row, doc, text)."""
-    buckets = texts.mapInArrow(_buckets, "bucket long, key long")
+    row = ", ".join(f"{c} long" for c in _ROW)
     met = (
-        buckets.repartition("bucket").sortWithinPartitions("bucket", "key")
-        .mapInArrow(_heads, "bucket long, key long, head long").checkpoint()
+        texts.mapInArrow(_buckets, row).repartition("bucket").sortWithinPartitions("bucket", "key")
+        .mapInArrow(_meetings(similarity), f"a long, {row}").checkpoint()
     )
-    near = met.filter("head <> key").groupBy(F.col("key").alias("b")).agg(F.mode("head", True).alias("a"))
-    groups = connected_components(_alike(near.select("a", "b"), texts, similarity))
-    apart = _pairs_apart(met.select("bucket", "key"), groups, texts, similarity)
+    first = met.filter("a is not null").groupBy(F.col("key").alias("b")).agg(F.mode("a", True).alias("a"))
+    groups = connected_components(_alike(first.select("a", "b"), texts, similarity))
+    apart = _pairs_apart(met, groups, similarity)
     return groups.toDF("a", "b").union(_alike(apart, texts, similarity))
 
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from strata.llm import lines
@@ -69,7 +70,7 @@ def test_estimated_signatures_find_lines_at_the_limit():
             other[rng.randrange(len(other))] = "qq"
         a, b = " ".join(words).encode(), " ".join(other).encode()
         if 0.8 <= jaccard(a, b) < 0.9:
-            bands = lines.band_hashes([a, b])
+            bands = lines.band_hashes(lines.signatures([a, b])[0])
             total += 1
             met += bool((bands[0] == bands[1]).any())
     assert total > 50 and met / total > 0.97
@@ -120,10 +121,18 @@ def test_normal_lines_and_similarities_equal_plain_versions():
     assert lines.similarities(a, b).tolist() == [jaccard(x, y) for x, y in zip(a, b)]
 
 
-def test_every_line_of_a_large_bucket_is_kept_with_a_head_of_its_own_run():
-    rows = [(1, 5)] + [(2, k) for k in range(10, 2510) for _ in range(1 + k % 2)] + [(3, 1), (3, 1), (4, 7), (4, 9)]
-    table = pa.table({"bucket": [b for b, _ in rows], "key": [k for _, k in rows]})
-    for size in (1, 7, 1000, 10_000):
-        out = [tuple(r.values()) for batch in lines._heads(iter(table.to_batches(size))) for r in batch.to_pylist()]
-        heads = {k: 10 + (k - 10) // 1000 * 1000 if (k - 10) % 1000 else 10 for k in range(10, 2510)}
-        assert sorted(out) == [*((2, k, h) for k, h in heads.items()), (4, 7, 7), (4, 9, 7)]
+def test_all_pairs_of_a_bucket_meet_or_are_left_to_the_join():
+    rng = random.Random(2)
+    texts = [" ".join(sentence(i % 7, 30).split()[: 28 + i % 3]).encode() for i in range(60)]
+    signature, filled = lines.signatures(texts)
+    first, second = lines.sketches(signature)
+    buckets = {b: sorted(rng.sample(range(60), n)) for b, n in enumerate([1, 2, 9, 10, 3, 40, 1, 60, 5])}
+    rows = [(b, k, filled[k], first[k], second[k]) for b, keys in buckets.items() for k in keys for _ in range(1 + k % 2)]
+    table = pa.table({c: np.array(v, np.int64) for c, v in zip(lines._ROW, zip(*rows))})
+    expected = {(b, x, y) for b, keys in buckets.items() for i, y in enumerate(keys) for x in keys[max(0, i - 8) : i]
+                if jaccard(texts[x], texts[y]) >= 0.8}
+    for size in (1, 7, 1000):
+        out = [r for batch in lines._meetings(0.8)(iter(table.to_batches(size))) for r in batch.to_pylist()]
+        assert {(r["bucket"], r["a"], r["key"]) for r in out if r["a"] is not None} == expected
+        left = sorted((r["bucket"], r["key"]) for r in out if r["a"] is None)
+        assert left == [(b, k) for b, keys in buckets.items() if len(keys) > 9 for k in keys]
