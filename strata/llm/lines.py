@@ -243,15 +243,15 @@ def _meetings(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 y = x - apart
                 differing = np.bitwise_count(((rows[x, 3] ^ rows[y, 3]) | (rows[x, 4] ^ rows[y, 4])).view(np.uint64))
                 alike = differing <= base + spread / np.sqrt(np.minimum(rows[x, 2], rows[y, 2]))
-                found.append(np.column_stack([rows[y[alike], 1], rows[x[alike]]]))
+                found.append(np.column_stack([rows[y[alike], 1], differing[alike], rows[x[alike]]]))
             ninth = at[place == NEAR_LINES + 1]
             large = np.concatenate([at[place > NEAR_LINES], (ninth[:, None] - np.arange(1, NEAR_LINES + 2)).ravel()])
             pairs = np.concatenate(found)
-            columns = np.concatenate([pairs[:, 1:], rows[large]]).T
-            a = np.append(pairs[:, 0], np.zeros(len(large), np.int64))
+            columns = np.concatenate([pairs[:, 2:], rows[large]]).T
+            a, differing = np.concatenate([pairs[:, :2], np.zeros((len(large), 2), np.int64)]).T.copy()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a, mask=np.arange(len(a)) >= len(pairs)), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
-                names=["a", *_ROW],
+                [pa.array(a, mask=np.arange(len(a)) >= len(pairs)), pa.array(differing), *(pa.array(np.ascontiguousarray(c)) for c in columns)],
+                names=["a", "differing", *_ROW],
             )
             seen, rows = place[-1] + 1, rows[-NEAR_LINES - 1 :]
 
@@ -319,7 +319,7 @@ def _pairs_apart(met: DataFrame, groups: DataFrame, similarity: float) -> DataFr
     owned = met.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("of", F.coalesce("component", "key"))
     near = owned.filter("a is not null").select("a", F.col("key").alias("b"), "of").distinct()
     near = near.join(groups.withColumnRenamed("node", "a"), "a", "left").filter(F.coalesce("component", "a") != F.col("of"))
-    rows = owned.filter("a is null").drop("a", "component")
+    rows = owned.filter("a is null").drop("a", "differing", "component")
     mixed = (
         rows.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.count(F.lit(1)).alias("n"))
         .filter("low <> high").select("bucket", F.ceil(F.col("n") / SHARE_LINES).alias("shares"))
@@ -343,9 +343,11 @@ def similar_lines(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     row = ", ".join(f"{c} long" for c in _ROW)
     met = (
         texts.mapInArrow(_buckets, row).repartition("bucket").sortWithinPartitions("bucket", "key")
-        .mapInArrow(_meetings(similarity), f"a long, {row}").checkpoint()
+        .mapInArrow(_meetings(similarity), f"a long, differing long, {row}").checkpoint()
     )
-    first = met.filter("a is not null").groupBy(F.col("key").alias("b")).agg(F.mode("a", True).alias("a"))
+    # The least line that is probably alike: so large groups hang together after one comparison a line.
+    probably = F.when(F.col("differing") <= most_differing(similarity)[0], F.col("a"))
+    first = met.filter("a is not null").groupBy(F.col("key").alias("b")).agg(F.coalesce(F.min(probably), F.min("a")).alias("a"))
     groups = connected_components(_alike(first.select("a", "b"), texts, similarity))
     apart = _pairs_apart(met, groups, similarity)
     return groups.toDF("a", "b").union(_alike(apart, texts, similarity))
