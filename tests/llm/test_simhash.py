@@ -1,7 +1,10 @@
+import contextlib
+import io
 import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from strata.llm import simhash
 from strata.llm.components import connected_components
@@ -68,3 +71,11 @@ def test_nulls_repeats_and_no_rows(spark):
     assert sorted(str(r.doc_id) for r in rows) == ["0", "0", "1", "None"]
     assert {r.component_id for r in rows if r.doc_id != 1} == {0}
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_visits_to_anchors_are_not_broadcast(spark):
+    few = spark.range(20).select(F.xxhash64("id").alias("fingerprint"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        simhash.near_fingerprints(few).explain()
+    assert "SortMergeJoin" in out.getvalue() and "Broadcast" not in out.getvalue()
