@@ -48,6 +48,12 @@ def test_fact_dedup_limits_each_key_before_the_shuffle(model):
     assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
 
 
+@pytest.mark.parametrize("name", ["claim_status_summary"])
+def test_sales_are_not_broadcast_to_their_claims(model, name):
+    plan = _plan(getattr(reports, name)(model), "simple")
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_reports_without_claims_do_not_read_them(model):
     assert "bronze_warranty" not in _plan(reports.revenue_by_month(model))
     assert "bronze_warranty" in _plan(reports.claim_rate_by_product(model))
