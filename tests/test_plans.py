@@ -48,7 +48,7 @@ def test_fact_dedup_limits_each_key_before_the_shuffle(model):
     assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
 
 
-@pytest.mark.parametrize("name", ["claim_status_summary"])
+@pytest.mark.parametrize("name", ["claim_status_summary", "orphan_claims_report"])
 def test_sales_are_not_broadcast_to_their_claims(model, name):
     plan = _plan(getattr(reports, name)(model), "simple")
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
