@@ -43,9 +43,11 @@ def test_no_python_udf_or_cartesian_product(model, name):
 
 
 def test_fact_dedup_limits_each_key_before_the_shuffle(model):
+    # Sorting whole files before the shuffle took memory that grew with them: sales are dealt by key first.
     plan = _plan(model.sale_rows(), "simple")
-    below_exchange = plan[plan.index("Exchange hashpartitioning(sale_id") :]
-    assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
+    above_exchange, below_exchange = plan.split("Exchange hashpartitioning(sale_id")
+    assert "WindowGroupLimit" in above_exchange and above_exchange.count("Sort") == 1
+    assert "Sort" not in below_exchange and "Exchange" not in below_exchange
 
 
 @pytest.mark.parametrize("name", ["claim_status_summary", "orphan_claims_report"])
