@@ -61,6 +61,11 @@ def test_reports_without_claims_do_not_read_them(model):
     assert "bronze_warranty" in _plan(reports.claim_rate_by_product(model))
 
 
+def test_redelivered_sales_are_shuffled_once(model):
+    plan = _plan(reports.redelivered_sales_changes(model), "simple")
+    assert "Expand" not in plan and plan.count("Exchange") == 1
+
+
 def test_filters_and_columns_reach_the_scan(model):
     from pyspark.sql import functions as F
 
