@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from strata.plans import reports
+from strata.plans import models, reports
 from strata.plans.model import RetailModel
 
 
@@ -66,6 +66,11 @@ def test_redelivered_sales_are_shuffled_once(model):
     assert "Expand" not in plan and plan.count("Exchange") == 1
 
 
+def test_the_forecast_reads_sales_once(model):
+    # What is left to do starts from the stored totals of each store and day.
+    assert "bronze_sales" not in _plan(models.store_demand_forecast(model))
+
+
 def test_filters_and_columns_reach_the_scan(model):
     from pyspark.sql import functions as F
 
