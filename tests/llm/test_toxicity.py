@@ -50,3 +50,13 @@ def test_odd_rows(spark):
     assert toxicity.score_documents(documents(spark, []), model).count() == 0
     nothing = toxicity.fit_labelled(docs, marks.limit(0))
     assert 0 <= nothing.score("text") <= 1
+
+
+def test_the_driver_gets_weights_and_no_texts(spark, monkeypatch):
+    texts, labels = labelled(80, 5)
+    expected = toxicity.fit(texts, labels)
+    marks = spark.createDataFrame([*enumerate(labels)], "doc_id long, toxic int")
+    # Tasks load the module themselves, so only a fit in this process misses the class.
+    monkeypatch.setattr(toxicity, "_Marks", None)
+    model = toxicity.fit_labelled(documents(spark, texts), marks)
+    assert model.bias == expected.bias and (model.weights == expected.weights).all()
