@@ -37,6 +37,15 @@ def brute_force(texts):
     return gone
 
 
+def groups_of(links):
+    """The least node each of 60 nodes can reach."""
+    least = list(range(60))
+    for _ in range(60):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
 def test_removed_lines_equal_all_pairs_comparison(spark, tmp_path):
     rng = random.Random(9)
     pool = [sentence(i, rng.randint(12, 30)) for i in range(40)]
@@ -90,6 +99,38 @@ def test_near_copies_are_found_among_hundreds_of_lines_of_one_template(spark, tm
     assert out == {i: [0] if i % 80 == 7 and i > 7 else [] for i in range(400)}
 
 
+def test_texts_to_compare_grow_with_the_lines_of_a_template_not_with_their_pairs(spark, tmp_path, monkeypatch):
+    rng = random.Random(6)
+    frame = sentence(5, 40)
+    texts = [" ".join([frame, *("".join(rng.choices("bcdfghjkmp", k=6)) for _ in range(8))]) for _ in range(400)]
+    path = str(tmp_path / "docs")
+    documents(spark, texts).write.parquet(path)
+    alike, rows = lines._alike, []
+
+    def counted(wanted, *others):
+        rows.append(wanted.count())
+        return alike(wanted, *others)
+
+    monkeypatch.setattr(lines, "_alike", counted)
+    assert all(r.removed_lines == [] for r in lines.dedup_lines(spark.read.parquet(path)).collect())
+    assert 400 < max(rows) <= 400 * lines.BANDS
+
+
+def test_hosts_and_guests_of_a_bucket_are_tied_as_by_comparing_all():
+    rng = random.Random(4)
+    frame = sentence(8, 20).split()
+    texts = [" ".join([*frame[: 12 + i % 9], str(rng.randrange(4)) * 9]).encode() for i in range(60)]
+    for hosts in (1, 2, 25, 60):
+        rows = [(1, 0, i >= hosts, i, i // 2 * 2, text) for i, text in enumerate(texts)]
+        names = ["block", "share", "guest", "key", "of", "line"]
+        table = pa.table({c: list(v) for c, v in zip(names, zip(*rows))})
+        found = [(r["a"], r["b"]) for out in lines._compare(0.8)(iter(table.to_batches(7))) for r in out.to_pylist()]
+        assert all(jaccard(texts[a], texts[b]) >= 0.8 for a, b in found)
+        tied = [(i, i // 2 * 2) for i in range(60)]
+        pairs = [(a, b) for a in range(hosts) for b in range(60) if jaccard(texts[a], texts[b]) >= 0.8]
+        assert groups_of(found + tied) == groups_of(pairs + tied)
+
+
 def test_short_lines_with_one_edit_are_near_copies(spark):
     pairs = [
         ("annual report of the company, page 17 of 240, all rights reserved",
