@@ -1,47 +1,33 @@
 """Pass each key downstream once, as first delivered.
 
-A streaming aggregation keeps, per key, the least row by arrival (file time, file name, then
-the row's values as text, nulls lowest) in the state store, which the checkpoint keeps across
-restarts, and beside it the times of the first and the latest micro-batch that had the key. In
-update mode each micro-batch outputs the keys it saw; a key is new exactly when both times are
-equal, however late its delivery lands. ``foreachBatch`` writes new keys under the batch id, so a
-replayed batch overwrites its own output. All of it runs in the JVM; nothing is collected per key.
+Deliveries come in arrival order, so a key's first row is in the first micro-batch that has the key.
+``foreachBatch`` takes each key's least row by arrival (file time, file name, then the row's values as
+text, nulls lowest), leaves out the keys that earlier micro-batches have passed, and writes the rest
+under the batch id, so a replayed batch overwrites its own output. The rows written are also the
+memory of keys seen: it lies on disk, survives restarts, and takes no executor's memory, however many
+keys there are. Of them only the keys are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.latest import first_arrival_first, latest_per_key
 from strata.streaming.deliveries import run_until_caught_up
 
-FILE_TIME = "_file_time"
-FILE_NAME = "_file_name"
-_NEW = "_first_seen_now"
-_BATCH_TIME = "_batch_time"
 
-
-def first_rows_by_key(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Streaming aggregation: per non-null key, its first-arrival row and whether it is new."""
-    others = [c for c in columns if c not in (FILE_TIME, FILE_NAME)]
-    order = F.struct(
-        F.col(FILE_TIME).alias("_t"),
-        F.col(FILE_NAME).alias("_n"),
-        *[F.col(c).cast("string").alias(f"_x{i}") for i, c in enumerate(others)],
-        F.struct(*[F.col(c) for c in columns]).alias("row"),
-    )
-    return (
-        stream.filter(F.col(key).isNotNull())
-        .withColumn(_BATCH_TIME, F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min(order).alias("first"),
-            (F.min(_BATCH_TIME) == F.max(_BATCH_TIME)).alias(_NEW),
-        )
-        .select("first.row.*", _NEW)
-    )
+def _passed_before(spark: SparkSession, folder: str, key: str, batch_id: int) -> DataFrame | None:
+    """The keys that micro-batches before this one have passed; None without any."""
+    try:
+        passed = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    # Keys compress well, so Spark takes them for a small table. The hint keeps them from being broadcast.
+    return passed.filter(F.col("batch") < batch_id).select(key).hint("merge")
 
 
 def first_deliveries(
@@ -49,15 +35,18 @@ def first_deliveries(
     name: str = "first_deliveries",
 ) -> None:
     """Run until caught up; each key's first delivery lands once under ``out_folder``."""
-    firsts = first_rows_by_key(stream, key, columns)
+    rows_folder = f"{out_folder}/rows"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(_NEW).drop(_NEW)
-        new.write.mode("overwrite").parquet(f"{out_folder}/rows/batch={batch_id}")
+        rows = batch.filter(F.col(key).isNotNull()).select(*columns)
+        firsts = latest_per_key(rows, [key], first_arrival_first(rows, [key]), seldom_repeated=True)
+        passed = _passed_before(batch.sparkSession, rows_folder, key, batch_id)
+        if passed is not None:
+            firsts = firsts.join(passed, key, "left_anti").select(*columns)
+        firsts.write.mode("overwrite").parquet(f"{rows_folder}/batch={batch_id}")
 
     query = (
-        firsts.writeStream.queryName(name)
-        .outputMode("update")
+        stream.writeStream.queryName(name)
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
